@@ -399,3 +399,68 @@ def production_version(spark: SparkSession, pointer_path: str, default: str = PR
     except Exception:
         return default
     return row["version"] if row else default
+
+
+# Reference SQL (DuckDB) for the stored-model queries above (default parameters).
+
+_PROD_ROWS = """
+prod AS (SELECT topic, term_id, first(term) AS term, first(weight) AS weight, first(eta) AS eta
+         FROM topic_model WHERE version = 'prod-2026-02' GROUP BY topic, term_id),
+prob AS (SELECT *, weight / sum(weight) OVER (PARTITION BY topic) AS probability FROM prod),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY topic ORDER BY probability DESC, term_id) AS rank FROM prob)
+"""
+
+LEADING_TERMS_PER_TOPIC_SQL = "WITH " + _PROD_ROWS + """
+SELECT topic, rank, term_id, term, probability FROM ranked WHERE rank <= 20
+"""
+
+PRIOR_FROM_LEADING_TERMS_SQL = "WITH " + _PROD_ROWS + """
+SELECT topic, term_id,
+       CASE WHEN rank <= 10 THEN probability + 0.10 WHEN rank <= 20 THEN probability + 0.05 ELSE 0.001 END AS eta
+FROM ranked
+"""
+
+PRIOR_WITHOUT_TOPICS_3_AND_4_SQL = "WITH " + _PROD_ROWS + """
+SELECT CASE WHEN topic < 3 THEN topic ELSE topic - 2 END AS topic, topic AS original_topic, term_id,
+       CASE WHEN rank <= 10 THEN probability + 0.10 WHEN rank <= 20 THEN probability + 0.05 ELSE 0.001 END AS eta
+FROM ranked WHERE topic NOT IN (3, 4)
+"""
+
+TOPIC_PAIR_DIVERGENCE_SQL = "WITH " + _PROD_ROWS + """,
+pairs AS (
+  SELECT a.topic AS topic_a, b.topic AS topic_b, a.probability AS pa, b.probability AS pb,
+         (a.probability + b.probability) / 2 AS m
+  FROM prob a JOIN prob b ON a.term_id = b.term_id AND a.topic < b.topic)
+SELECT topic_a, topic_b,
+       0.5 * sum(CASE WHEN pa > 0 THEN pa * ln(pa / m) ELSE 0 END)
+     + 0.5 * sum(CASE WHEN pb > 0 THEN pb * ln(pb / m) ELSE 0 END) AS jsd
+FROM pairs GROUP BY topic_a, topic_b
+"""
+
+COMPLETE_CANDIDATE_VERSION_SQL = """
+WITH v AS (SELECT * FROM topic_model WHERE version = 'cand-2026-03'),
+s AS (SELECT count(DISTINCT topic) AS topics, min(topic) AS min_topic, max(topic) AS max_topic,
+             count(DISTINCT term_id) AS terms, min(term_id) AS min_term, max(term_id) AS max_term,
+             count(DISTINCT (topic, term_id)) AS cells,
+             count(*) FILTER (WHERE weight IS NULL OR weight <= 0) AS bad FROM v)
+SELECT 'cand-2026-03' AS version, topics::INTEGER AS topics, terms::INTEGER AS terms FROM s
+WHERE topics > 0 AND min_topic = 0 AND max_topic = topics - 1 AND min_term = 0 AND max_term = terms - 1
+  AND cells = topics * terms AND bad = 0
+"""
+
+APRIL_TOPIC_READY_ROWS_SQL = """
+SELECT * FROM topic_ready_rows WHERE batch_date >= DATE '2026-04-01' AND batch_date < DATE '2026-05-01'
+"""
+
+STAND_IN_LEADING_TOPICS_SQL = """
+WITH ids AS (SELECT DISTINCT TRY_CAST(tweet_id AS BIGINT) AS tweet_id FROM raw_posts
+             WHERE TRY_CAST(tweet_id AS BIGINT) IS NOT NULL),
+w AS (SELECT tweet_id, t, ((tweet_id % 9973) * (t + 3)) % 31 + 1 AS w FROM ids, range(12) AS r(t)),
+e AS (SELECT *, row_number() OVER (PARTITION BY tweet_id ORDER BY w DESC, t) AS place
+      FROM (SELECT *, sum(w) OVER (PARTITION BY tweet_id) AS total FROM w) WHERE 10 * w >= total)
+SELECT i.tweet_id,
+       max(CASE WHEN place = 1 THEN t END)::INTEGER AS top_1,
+       max(CASE WHEN place = 2 THEN t END)::INTEGER AS top_2,
+       max(CASE WHEN place = 3 THEN t END)::INTEGER AS top_3
+FROM ids i LEFT JOIN e USING (tweet_id) GROUP BY i.tweet_id
+"""

@@ -138,3 +138,30 @@ def tokenize_posts(spark: SparkSession, folder: str) -> DataFrame:
     toks = tokenize(clean_text(F.col("text")))
     return distinct_texts(spark, folder).select("text", toks.alias("tokens")).withColumn(
         "text_len", F.size("tokens").cast("int"))
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the row-level queries above.
+
+POSTS_WITH_BOTH_KEYWORDS_SQL = """
+SELECT * FROM raw_posts
+WHERE text IS NOT NULL AND strpos(lower(text), 'norvik') > 0 AND strpos(lower(text), 'k40') > 0
+"""
+
+POSTS_AND_REVIEWS_WITH_TEXT_SQL = """
+SELECT 'posts' AS source, tweet_id AS row_key, text FROM raw_posts
+WHERE tweet_id IS NOT NULL AND text IS NOT NULL
+UNION ALL
+SELECT 'reviews' AS source, asin AS row_key, title || ' ' || body AS text FROM reviews
+WHERE title IS NOT NULL AND body IS NOT NULL
+"""
+
+FIRST_COPY_PER_ARRIVAL_HOUR_SQL = """
+SELECT batch_ts, arrival_ts, user_id, location, user_followers_count, time, is_retweet, ori_tweet_id, ori_user_id, text, favorite_count, retweet_count, is_quoted, quoted_id, quoted_author_id, is_reply, reply_to_id, tweet_id
+FROM (
+  SELECT date_trunc('hour', arrival_ts AT TIME ZONE 'UTC') AS batch_ts,
+         arrival_ts AT TIME ZONE 'UTC' AS arrival_ts, tweet_id, user_id, location, user_followers_count, time, is_retweet, ori_tweet_id, ori_user_id, text, favorite_count, retweet_count, is_quoted, quoted_id, quoted_author_id, is_reply, reply_to_id,
+         row_number() OVER (PARTITION BY date_trunc('hour', arrival_ts AT TIME ZONE 'UTC'), tweet_id
+                            ORDER BY arrival_ts, user_id NULLS FIRST, location NULLS FIRST, user_followers_count NULLS FIRST, time NULLS FIRST, is_retweet NULLS FIRST, ori_tweet_id NULLS FIRST, ori_user_id NULLS FIRST, text NULLS FIRST, favorite_count NULLS FIRST, retweet_count NULLS FIRST, is_quoted NULLS FIRST, quoted_id NULLS FIRST, quoted_author_id NULLS FIRST, is_reply NULLS FIRST, reply_to_id NULLS FIRST) AS rn
+  FROM raw_posts WHERE tweet_id IS NOT NULL
+) WHERE rn = 1
+"""
