@@ -63,13 +63,24 @@ def test_merge_equals_left_to_right_scan(spark):
     accepted = {("x", "y"), ("y", "x"), ("y", "z"), ("z", "z")}
     docs = [[rng.choice("xyz") for _ in range(rng.randint(0, 12))] for _ in range(200)]
     df = spark.createDataFrame([(i, d) for i, d in enumerate(docs)], "id int, t array<string>")
-    lit = F.array(*[F.lit(f"{a} {b}") for a, b in sorted(accepted)])
-    got = {r.id: r.m for r in df.select("id", phrases.merge_tokens(F.col("t"), lit).alias("m")).collect()}
+    table = phrases.pair_table(sorted(accepted))
+    merged = phrases.merge_tokens_in(df, "t", table, "m")
+    got = {r.id: r.m for r in merged.collect()}
     for i, d in enumerate(docs):
         assert got[i] == _merge_by_loop(d, accepted)
         assert "_".join(got[i]).replace("_", " ").split() == d or not d
 
 
+def test_bucketed_table_finds_every_accepted_pair(spark):
+    rows = [(f"a{i}", f"b{i}", 20, 1000.0, True) for i in range(101)] + [("x", "y", 1, 0.0, False)]
+    scores = spark.createDataFrame(rows, "w1 string, w2 string, n long, score double, accepted boolean")
+    table = phrases.accepted_pairs(scores).first()["_phrases"]
+    assert len(table) == 26 and sorted(p for b in table for p in b) == sorted(f"a{i} b{i}" for i in range(101))
+    docs = spark.createDataFrame([([f"a{i}", f"b{i}", "x", "y"],) for i in range(101)], "t array<string>")
+    merged = phrases.merge_phrases(docs, "t", scores).collect()
+    assert all(r.t[0].startswith("a") and r.t[0].count("_") == 1 and r.t[1:] == ["x", "y"] for r in merged)
+
+
 def test_vocabulary_build_and_extend(spark):
     docs = spark.createDataFrame([(0, ["b", "a", "b"]), (1, ["c", "a"])], "o int, t array<string>")
     vocab = build_vocabulary(docs, "t", ["o"])

@@ -29,6 +29,7 @@ THRESHOLD = 100.0
 # Accepted pairs are broadcast to the documents while their total stays under this.
 BROADCAST_PAIRS_LIMIT = 1_000_000
 SEP = " "
+PAIRS_PER_BUCKET = 4
 
 
 def _pairs(tokens: Column) -> Column:
@@ -65,29 +66,80 @@ def phrase_scores(docs: DataFrame, tokens: str, keys: list[str] | None = None,
         "accepted", F.col("score") > F.lit(threshold))
 
 
+def _bucket_of(pair: Column, buckets: Column) -> Column:
+    return F.pmod(F.xxhash64(pair), F.greatest(buckets, F.lit(1)))
+
+
 def accepted_pairs(scores: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Accepted pairs of each corpus as one array of 'a b' strings per corpus key."""
-    keys = keys or []
+    """Accepted pairs of each corpus as a hash table: one row per corpus key.
+
+    ``_phrases`` is an array of buckets; bucket ``b`` holds the accepted 'a b'
+    strings whose hash falls in it, with about ``PAIRS_PER_BUCKET`` per bucket,
+    so a lookup compares a handful of strings whatever the number of pairs.
+    The table is built with aggregates; every bucket index is present.
+    """
+    if not keys:
+        table = accepted_pairs(scores.withColumn("_corpus", F.lit(0)), ["_corpus"])
+        return table.drop("_corpus")
     acc = scores.where(F.col("accepted")).select(*keys, F.concat_ws(SEP, "w1", "w2").alias("pair"))
-    return acc.groupBy(*keys).agg(F.collect_set("pair").alias("_phrases"))
+    sizes = acc.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).withColumn(
+        "_buckets", F.greatest(F.lit(1), F.ceil(F.col("_n") / PAIRS_PER_BUCKET)).cast("int"))
+    placed = acc.join(sizes, keys).withColumn("_b", _bucket_of(F.col("pair"), F.col("_buckets")).cast("int"))
+    filled = placed.groupBy(*keys, "_b").agg(F.collect_list("pair").alias("pairs"))
+    slots = sizes.select(*keys, F.explode(F.sequence(F.lit(0), F.col("_buckets") - 1)).alias("_b"))
+    table = slots.join(filled, keys + ["_b"], "left").withColumn(
+        "pairs", F.coalesce(F.col("pairs"), F.array().cast("array<string>")))
+    grouped = table.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("_b", "pairs"))).alias("_slots"))
+    return grouped.select(*keys, F.transform("_slots", lambda x: x.getField("pairs")).alias("_phrases"))
+
+
+def _is_accepted(pair: Column, table: Column) -> Column:
+    n = F.size(table)
+    bucket = F.get(table, _bucket_of(pair, n).cast("int"))
+    return F.coalesce(F.array_contains(bucket, pair), F.lit(False))
+
 
+def phrase_starts(tokens: Column, phrases: Column) -> Column:
+    """One character per token: 'S' where an accepted phrase starts (the token
+    after it is absorbed), 'K' or '0' elsewhere; the leftmost pair wins an overlap.
 
-def merge_tokens(tokens: Column, phrases: Column) -> Column:
-    """Merge accepted adjacent pairs left to right without overlap."""
+    ``phrases`` is a table from :func:`accepted_pairs` (null: nothing accepted).
+    """
     toks = tokens
     n = F.size(toks)
-    phr = F.coalesce(phrases, F.array().cast("array<string>"))
+    table = F.coalesce(phrases, F.array().cast("array<array<string>>"))
     flags = F.transform(toks, lambda t, i: F.when(
-        (i < n - 1) & F.array_contains(phr, F.concat_ws(SEP, t, F.get(toks, i + 1))), F.lit("1")).otherwise(
+        (i < n - 1) & _is_accepted(F.concat_ws(SEP, t, F.get(toks, i + 1)), table), F.lit("1")).otherwise(
         F.lit("0")))
     # In every run of consecutive flags, positions 0, 2, 4... of the run start a phrase.
-    starts = F.regexp_replace(F.regexp_replace(F.array_join(flags, ""), "11", "SK"), "1", "S")
-    merged = F.transform(toks, lambda t, i: F.when(
-        F.substring(starts, i + 1, 1) == "S", F.concat(t, F.lit("_"), F.get(toks, i + 1))).when(
+    return F.regexp_replace(F.regexp_replace(F.array_join(flags, ""), "11", "SK"), "1", "S")
+
+
+def merge_at_starts(tokens: Column, starts: Column) -> Column:
+    """Join each phrase start with the next token and drop the token it absorbed.
+
+    ``starts`` should be a column computed beforehand (see :func:`phrase_starts`),
+    so that every position reads it without recomputing it.
+    """
+    merged = F.transform(tokens, lambda t, i: F.when(
+        F.substring(starts, i + 1, 1) == "S", F.concat(t, F.lit("_"), F.get(tokens, i + 1))).when(
         (i > 0) & (F.substring(starts, i, 1) == "S"), F.lit(None)).otherwise(t))
     return F.filter(merged, lambda t: t.isNotNull())
 
 
+def merge_tokens_in(df: DataFrame, tokens: str, phrases: Column, out: str) -> DataFrame:
+    """``df`` with ``out`` holding ``tokens`` after phrase merging."""
+    with_starts = df.withColumn("_starts", phrase_starts(F.col(tokens), phrases))
+    return with_starts.withColumn(out, merge_at_starts(F.col(tokens), F.col("_starts"))).drop("_starts")
+
+
+def pair_table(pairs: list[tuple[str, str]]) -> Column:
+    """A literal lookup table for a small, fixed list of accepted pairs."""
+    strings = [f"{a}{SEP}{b}" for a, b in pairs]
+    arr = F.array(*[F.lit(x) for x in strings]) if strings else F.array().cast("array<string>")
+    return F.array(arr)
+
+
 def merge_phrases(docs: DataFrame, tokens: str, scores: DataFrame, keys: list[str] | None = None,
                   out: str | None = None) -> DataFrame:
     """Documents with ``out`` (default: ``tokens``) holding the merged tokens."""
@@ -97,8 +149,8 @@ def merge_phrases(docs: DataFrame, tokens: str, scores: DataFrame, keys: list[st
         scores = scores.withColumn("_corpus", F.lit(0))
         keys = ["_corpus"]
     phrases = accepted_pairs(scores, keys).persist(StorageLevel.MEMORY_AND_DISK)
-    total = phrases.select(F.sum(F.size("_phrases"))).first()[0] or 0
+    total = phrases.select(F.sum(F.aggregate("_phrases", F.lit(0), lambda acc, b: acc + F.size(b)))).first()[0] or 0
     side = F.broadcast(phrases) if total <= BROADCAST_PAIRS_LIMIT else phrases
     joined = docs.join(side, keys, "left")
-    merged = joined.withColumn(out, merge_tokens(F.col(tokens), F.col("_phrases"))).drop("_phrases")
+    merged = merge_tokens_in(joined, tokens, F.col("_phrases"), out).drop("_phrases")
     return merged.drop("_corpus") if "_corpus" in merged.columns else merged

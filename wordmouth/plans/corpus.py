@@ -18,7 +18,7 @@ from wordmouth.operators import phrases
 from wordmouth.operators.stems import remove_words, stem_tokens, stem_word, word_list
 from wordmouth.plans.posts import PRODUCT_KEYWORDS, distinct_texts, prepare_sentiment
 from wordmouth.plans.reviews import combine_archives
-from wordmouth.sources.tables import read_table
+from wordmouth.sources.tables import read_table, spread
 
 ENGLISH = "english"
 PRODUCT = "product"
@@ -94,7 +94,7 @@ def phrase_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 def review_corpus(reviews: DataFrame, word_lists: DataFrame) -> DataFrame:
     """Reviews with title and body as processed token lists (phrases over all reviews)."""
-    rows = reviews.where(F.col("title").isNotNull() & F.col("body").isNotNull())
+    rows = spread(reviews.where(F.col("title").isNotNull() & F.col("body").isNotNull()))
     toks = rows.withColumn("text_tokens", tokenize(clean_text(review_text(F.col("title"), F.col("body")))))
     toks = toks.withColumn("text_len", F.size("text_tokens").cast("int"))
     english = word_list(word_lists, [ENGLISH])
@@ -113,7 +113,7 @@ def review_corpus_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def archive_corpus(pre: DataFrame, post: DataFrame, word_lists: DataFrame) -> DataFrame:
     """Combined archives as processed token lists, with ``order`` for corpus order."""
     both = combine_archives(pre, post).na.drop(subset=["tweet_id", "user_id", "text"])
-    kept = both.where(contains_all(F.col("text"), PRODUCT_KEYWORDS))
+    kept = spread(both.where(contains_all(F.col("text"), PRODUCT_KEYWORDS)))
     toks = kept.withColumn("text_tokens", tokenize(clean_text(F.col("text"))))
     toks = toks.withColumn("text_len", F.size("text_tokens").cast("int"))
     stemmed = post_tokens(toks, word_lists).persist(StorageLevel.MEMORY_AND_DISK)

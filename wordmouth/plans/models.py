@@ -56,7 +56,7 @@ def monthly_window(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF)
 
 def training_docs(stage: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Distinct monthly rows with parsed tokens and id, user, text and tokens present."""
-    rows = month_rows(stage, as_of).distinct()
+    rows = month_rows(stage, as_of).distinct()  # the distinct also spreads the rows over the cluster
     parsed = rows.withColumn("processed_tokens", parse_token_list(F.col("processed_tokens")))
     return parsed.na.drop(subset=["tweet_id", "user_id", "text", "processed_tokens"])
 

@@ -22,3 +22,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one input table of ``folder`` by name."""
     use_utc(spark)
     return spark.read.parquet(table_path(folder, name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a narrowly partitioned input before CPU-heavy per-row work.
+
+    A large table scans into many partitions and is returned as it is; a
+    small file that scans into fewer partitions than the cluster has cores is
+    redistributed round-robin, so text processing does not run in one task.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
