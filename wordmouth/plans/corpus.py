@@ -55,6 +55,12 @@ def prepare_topic_hours(spark: SparkSession, folder: str, start=None, end=None)
     return prepare_topic(prepare_sentiment(raw), read_table(spark, folder, "word_lists"))
 
 
+def run_prepare_topics(spark: SparkSession, folder: str, stage_path: str, start=None, end=None) -> str:
+    """Prepare the hours in [start, end) into the topic-ready stage table; returns a status."""
+    from wordmouth.sources.sinks import write_hourly_stage
+    return write_hourly_stage(prepare_topic_hours(spark, folder, start, end), stage_path)
+
+
 def remove_stop_words(spark: SparkSession, folder: str, lists: list[str] | None = None) -> DataFrame:
     """Tokens of every distinct raw text without the listed stop words."""
     lists = lists or [ENGLISH, PRODUCT]

@@ -39,6 +39,13 @@ def label_topic_hours(spark: SparkSession, folder: str, version: str = models.PR
     return _topic_rows(spark, folder, version, start, end)
 
 
+def run_label_topics(spark: SparkSession, folder: str, stage_path: str, version: str = models.PRODUCTION,
+                     start=None, end=None) -> str:
+    """Label the hours in [start, end) into the topic-labelled stage table; returns a status."""
+    from wordmouth.sources.sinks import write_hourly_stage
+    return write_hourly_stage(label_topic_hours(spark, folder, version, start, end), stage_path)
+
+
 def join_labels(topic_rows: DataFrame, sentiment_rows: DataFrame) -> DataFrame:
     """Topic rows left-joined to sentiment rows on (batch_ts, tweet_id).
 

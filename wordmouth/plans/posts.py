@@ -96,6 +96,12 @@ def prepare_sentiment_hours(spark: SparkSession, folder: str, start=None, end=No
     return prepare_sentiment(raw)
 
 
+def run_prepare_sentiment(spark: SparkSession, folder: str, stage_path: str, start=None, end=None) -> str:
+    """Prepare the hours in [start, end) into the sentiment-ready stage table; returns a status."""
+    from wordmouth.sources.sinks import write_hourly_stage
+    return write_hourly_stage(prepare_sentiment_hours(spark, folder, start, end), stage_path)
+
+
 def dedupe_posts(spark: SparkSession, folder: str) -> DataFrame:
     """First copy of each post id per arrival hour, before any filter."""
     return dedupe_batches(read_table(spark, folder, "raw_posts"))
