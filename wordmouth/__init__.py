@@ -8,4 +8,12 @@ a review model supplies a word prior to a guided model of posts, which is
 retrained every month and promoted through a version pointer.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Python functions that run on executors (pandas UDFs, mapInPandas bodies) are
+# shipped by value, so executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["session", "schemas"]

@@ -14,7 +14,6 @@ vowel-consonant stem counts as ending consonant-vowel-consonant.
 
 from __future__ import annotations
 
-from functools import lru_cache
 
 VOWELS = frozenset("aeiou")
 
@@ -174,14 +173,22 @@ def _step5b(w: str) -> str:
     return w
 
 
-@lru_cache(maxsize=200_000)
+# Stems already worked out in this Python worker, bounded in size.
+_MEMO: dict[str, str] = {}
+_MEMO_LIMIT = 200_000
+
+
 def stem(word: str) -> str:
     """Porter stem of one word (lower-cased first)."""
+    known = _MEMO.get(word)
+    if known is not None:
+        return known
     w = word.lower()
     if w in _POOL:
-        return _POOL[w]
-    if len(w) <= 2:
-        return w
-    for step in (_step1a, _step1b, _step1c, _step2, _step3, _step4, _step5a, _step5b):
-        w = step(w)
+        w = _POOL[w]
+    elif len(w) > 2:
+        for step in (_step1a, _step1b, _step1c, _step2, _step3, _step4, _step5a, _step5b):
+            w = step(w)
+    if len(_MEMO) < _MEMO_LIMIT:
+        _MEMO[word] = w
     return w
