@@ -81,6 +81,23 @@ def test_bucketed_table_finds_every_accepted_pair(spark):
     assert all(r.t[0].startswith("a") and r.t[0].count("_") == 1 and r.t[1:] == ["x", "y"] for r in merged)
 
 
+def test_join_merge_equals_broadcast_merge(spark, monkeypatch):
+    import random
+    rng = random.Random(11)
+    docs = [(k, i, [rng.choice("xyzw") for _ in range(rng.randint(0, 10))]) for k in range(3) for i in range(80)]
+    docs.append((0, 999, None))
+    df = spark.createDataFrame(docs, "k int, id int, t array<string>")
+    scores = phrases.phrase_scores(df, "t", ["k"], min_count=1, threshold=1.0)
+    small = {(r.k, r.id): r.t for r in phrases.merge_phrases(df, "t", scores, ["k"]).collect()}
+    monkeypatch.setattr(phrases, "BROADCAST_PAIRS_LIMIT", -1)
+    large = {(r.k, r.id): r.t for r in phrases.merge_phrases(df, "t", scores, ["k"]).collect()}
+    assert small == large and len(small) == len(docs)
+    accepted = {(r.k, r.w1, r.w2) for r in scores.where("accepted").collect()}
+    for k, i, t in docs:
+        if t is not None:
+            assert large[(k, i)] == _merge_by_loop(t, {(a, b) for kk, a, b in accepted if kk == k})
+
+
 def test_vocabulary_build_and_extend(spark):
     docs = spark.createDataFrame([(0, ["b", "a", "b"]), (1, ["c", "a"])], "o int, t array<string>")
     vocab = build_vocabulary(docs, "t", ["o"])

@@ -142,15 +142,42 @@ def pair_table(pairs: list[tuple[str, str]]) -> Column:
 
 def merge_phrases(docs: DataFrame, tokens: str, scores: DataFrame, keys: list[str] | None = None,
                   out: str | None = None) -> DataFrame:
-    """Documents with ``out`` (default: ``tokens``) holding the merged tokens."""
+    """Documents with ``out`` (default: ``tokens``) holding the merged tokens.
+
+    While the accepted pairs of all corpora stay under
+    ``BROADCAST_PAIRS_LIMIT`` they are broadcast as per-corpus hash tables.
+    Beyond that no corpus's pairs are gathered in one place: every adjacent
+    pair of every document is semi-joined to the accepted pairs (a shuffle on
+    the pair, where adaptive execution splits hot pairs), and the accepted
+    positions, at most one per token, go back to their document.
+    """
     out = out or tokens
+    keys = keys or []
+    accepted = scores.where(F.col("accepted")).select(*keys, "w1", "w2").persist(StorageLevel.MEMORY_AND_DISK)
+    if accepted.count() > BROADCAST_PAIRS_LIMIT:
+        return _merge_by_join(docs, tokens, accepted, keys, out)
     if not keys:
         docs = docs.withColumn("_corpus", F.lit(0))
-        scores = scores.withColumn("_corpus", F.lit(0))
+        accepted = accepted.withColumn("_corpus", F.lit(0))
         keys = ["_corpus"]
-    phrases = accepted_pairs(scores, keys).persist(StorageLevel.MEMORY_AND_DISK)
-    total = phrases.select(F.sum(F.aggregate("_phrases", F.lit(0), lambda acc, b: acc + F.size(b)))).first()[0] or 0
-    side = F.broadcast(phrases) if total <= BROADCAST_PAIRS_LIMIT else phrases
-    joined = docs.join(side, keys, "left")
+    phrases = F.broadcast(accepted_pairs(accepted.withColumn("accepted", F.lit(True)), keys))
+    joined = docs.join(phrases, keys, "left")
     merged = merge_tokens_in(joined, tokens, F.col("_phrases"), out).drop("_phrases")
     return merged.drop("_corpus") if "_corpus" in merged.columns else merged
+
+
+def _merge_by_join(docs: DataFrame, tokens: str, accepted: DataFrame, keys: list[str], out: str) -> DataFrame:
+    # Checkpointing pins the document ids, so a recomputed partition after a
+    # lost executor cannot renumber its documents.
+    numbered = docs.withColumn("_doc", F.monotonically_increasing_id()).checkpoint()
+    positions = numbered.select(*keys, "_doc", F.posexplode(_pairs(F.col(tokens))).alias("_pos", "_pair"))
+    pairs = positions.select(*keys, "_doc", "_pos", F.col("_pair.w1").alias("w1"), F.col("_pair.w2").alias("w2"))
+    hits = pairs.join(accepted, keys + ["w1", "w2"], "left_semi")
+    per_doc = hits.groupBy("_doc").agg(F.collect_set("_pos").alias("_hits"))
+    joined = numbered.join(per_doc, "_doc", "left")
+    toks = F.col(tokens)
+    flags = F.transform(toks, lambda t, i: F.when(F.coalesce(F.array_contains(F.col("_hits"), i), F.lit(False)),
+                                                  F.lit("1")).otherwise(F.lit("0")))
+    starts = F.regexp_replace(F.regexp_replace(F.array_join(flags, ""), "11", "SK"), "1", "S")
+    with_starts = joined.withColumn("_starts", starts)
+    return with_starts.withColumn(out, merge_at_starts(toks, F.col("_starts"))).drop("_starts", "_hits", "_doc")
