@@ -171,3 +171,9 @@ FROM (
   FROM raw_posts WHERE tweet_id IS NOT NULL
 ) WHERE rn = 1
 """
+
+CREATION_TIMES_SQL = """
+SELECT time, ts, CAST(ts AS DATE) AS date, CAST(hour(ts) AS INTEGER) AS hour
+FROM (SELECT time, CAST(try_strptime(time, '%a %b %d %H:%M:%S %z %Y') AT TIME ZONE 'UTC' AS TIMESTAMP) AS ts
+      FROM (SELECT DISTINCT time FROM raw_posts WHERE time IS NOT NULL))
+"""
