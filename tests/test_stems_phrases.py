@@ -98,6 +98,28 @@ def test_join_merge_equals_broadcast_merge(spark, monkeypatch):
             assert large[(k, i)] == _merge_by_loop(t, {(a, b) for kk, a, b in accepted if kk == k})
 
 
+def test_phrase_drift_matches_set_differences(spark):
+    import datetime as dt
+    import random
+    rng = random.Random(3)
+    base = dt.datetime(2026, 3, 1)
+    # Hour 4 has no documents; hour 5 is compared with the empty hour 4.
+    hours = [0, 1, 2, 3, 5, 6]
+    tables = {h: {(a, b) for a in "pqrs" for b in "pqrs" if rng.random() < 0.3} for h in hours}
+    rows = [(base + dt.timedelta(hours=h), a, b, 20, 500.0 if (a, b) in tables[h] else 1.0, (a, b) in tables[h])
+            for h in hours for a in "pqrs" for b in "pqrs"]
+    scores = spark.createDataFrame(rows, "batch_ts timestamp, w1 string, w2 string, n long, score double, "
+                                         "accepted boolean")
+    docs = spark.createDataFrame([(base + dt.timedelta(hours=h),) for h in hours], "batch_ts timestamp")
+    got = {(r.batch_ts, r.w1, r.w2, r.change) for r in phrases.phrase_drift(scores, docs).collect()}
+    want = set()
+    for h in hours:
+        ts, before = base + dt.timedelta(hours=h), tables.get(h - 1, set())
+        want |= {(ts, a, b, "appeared") for a, b in tables[h] - before}
+        want |= {(ts, a, b, "vanished") for a, b in before - tables[h]}
+    assert got == want
+
+
 def test_vocabulary_build_and_extend(spark):
     docs = spark.createDataFrame([(0, ["b", "a", "b"]), (1, ["c", "a"])], "o int, t array<string>")
     vocab = build_vocabulary(docs, "t", ["o"])

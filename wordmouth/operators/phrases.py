@@ -66,6 +66,25 @@ def phrase_scores(docs: DataFrame, tokens: str, keys: list[str] | None = None,
         "accepted", F.col("score") > F.lit(threshold))
 
 
+def phrase_drift(scores: DataFrame, hours: DataFrame, key: str = "batch_ts") -> DataFrame:
+    """Accepted pairs that appear or vanish from one hour's phrase table to the next.
+
+    ``scores`` holds hourly phrase scores (``key``, w1, w2, accepted) and
+    ``hours`` the hours that had documents.  Each such hour is compared with
+    the calendar hour before it: a pair accepted now but not then 'appeared',
+    one accepted then but not now 'vanished'.  Both sides shuffle on
+    (hour, pair), so no hour's table is gathered in one place.
+    """
+    acc = scores.where(F.col("accepted")).select(key, "w1", "w2")
+    now = acc.withColumn("_now", F.lit(True))
+    before = acc.select((F.col(key) + F.expr("INTERVAL 1 HOUR")).alias(key), "w1", "w2").withColumn(
+        "_before", F.lit(True))
+    both = now.join(before, [key, "w1", "w2"], "full").join(hours.select(key).distinct(), key, "left_semi")
+    change = (F.when(F.col("_now") & F.col("_before").isNull(), F.lit("appeared"))
+              .when(F.col("_before") & F.col("_now").isNull(), F.lit("vanished")))
+    return both.select(key, "w1", "w2", change.alias("change")).where(F.col("change").isNotNull())
+
+
 def _bucket_of(pair: Column, buckets: Column) -> Column:
     return F.pmod(F.xxhash64(pair), F.greatest(buckets, F.lit(1)))
 

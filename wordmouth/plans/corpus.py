@@ -90,6 +90,18 @@ def phrase_score_table(spark: SparkSession, folder: str) -> DataFrame:
     return phrases.phrase_scores(stemmed, "processed_tokens")
 
 
+def phrase_table_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted phrase pairs that appear or vanish between consecutive arrival hours.
+
+    Hourly phrase fitting can drift away from the phrases a topic model was
+    trained with; this lists, per arrival hour, the pairs it gained or lost
+    against the hour before.
+    """
+    stemmed = _hourly_stemmed(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
+    scores = phrases.phrase_scores(stemmed, "processed_tokens", ["batch_ts"])
+    return phrases.phrase_drift(scores, stemmed.select("batch_ts"))
+
+
 def phrase_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Prepared posts with phrases merged using the all-hours phrase table."""
     stemmed = _hourly_stemmed(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
