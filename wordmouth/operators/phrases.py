@@ -24,6 +24,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wordmouth.session import work_dir
+
 MIN_COUNT = 10
 THRESHOLD = 100.0
 # Accepted pairs are broadcast to the documents while their total stays under this.
@@ -188,6 +190,7 @@ def merge_phrases(docs: DataFrame, tokens: str, scores: DataFrame, keys: list[st
 def _merge_by_join(docs: DataFrame, tokens: str, accepted: DataFrame, keys: list[str], out: str) -> DataFrame:
     # Checkpointing pins the document ids, so a recomputed partition after a
     # lost executor cannot renumber its documents.
+    work_dir(docs.sparkSession)
     numbered = docs.withColumn("_doc", F.monotonically_increasing_id()).checkpoint()
     positions = numbered.select(*keys, "_doc", F.posexplode(_pairs(F.col(tokens))).alias("_pos", "_pair"))
     pairs = positions.select(*keys, "_doc", "_pos", F.col("_pair.w1").alias("w1"), F.col("_pair.w2").alias("w2"))
