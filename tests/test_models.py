@@ -131,6 +131,19 @@ def test_training_does_not_depend_on_partitioning(spark):
     assert np.allclose(a["lam"], b["lam"], rtol=1e-6)
 
 
+def test_grid_in_bounded_groups_equals_grid_together(spark, monkeypatch):
+    df, vocab = _planted(spark, n_docs=60)
+    enc = training.encode_corpus(df, "toks", vocab, ["doc"]).cache()
+    configs = [lda.FitConfig(k=k, alpha=M.symmetric_alpha(k), eta=np.full((k, len(vocab)), 1 / k)) for k in (2, 3, 4)]
+    together = lda.fit(enc, len(vocab), configs, 2)
+    assert lda.config_groups(configs, len(vocab)) == [[0, 1, 2]]
+    monkeypatch.setattr(lda, "MODEL_CELL_LIMIT", 5 * len(vocab))
+    assert lda.config_groups(configs, len(vocab)) == [[0, 1], [2]]
+    apart = lda.fit(enc, len(vocab), configs, 2)
+    for a, b in zip(together, apart):
+        assert np.allclose(a["lam"], b["lam"], rtol=1e-9) and np.isclose(a["bound"], b["bound"])
+
+
 def _brute_coherence(docs, topics, window=110, e=1e-12):
     wins = []
     for d in docs:

@@ -214,6 +214,29 @@ def _pass(corpus: DataFrame, configs: list[FitConfig], lams: list[np.ndarray], w
     return pdf, kmax
 
 
+def config_groups(configs: list[FitConfig], n_terms: int, limit: int | None = None) -> list[list[int]]:
+    """Indices of ``configs`` in groups whose topic-word matrices together stay within ``limit`` cells.
+
+    A group's matrices are broadcast together in each pass and its statistics
+    come back to the driver together, so the bound holds for the group, not
+    just for each model.
+    """
+    limit = MODEL_CELL_LIMIT if limit is None else limit
+    groups, current, cells = [], [], 0
+    for i, c in enumerate(configs):
+        size = c.k * n_terms
+        if size > limit:
+            raise ValueError(f"a {c.k}x{n_terms} model is over the limit of {limit} cells")
+        if current and cells + size > limit:
+            groups.append(current)
+            current, cells = [], 0
+        current.append(i)
+        cells += size
+    if current:
+        groups.append(current)
+    return groups
+
+
 def fit(corpus: DataFrame, n_terms: int, configs: list[FitConfig], passes: int, seed: int = 5,
         with_bound: bool = True) -> list[dict]:
     """Train every configuration with full-batch variational Bayes.
@@ -221,11 +244,19 @@ def fit(corpus: DataFrame, n_terms: int, configs: list[FitConfig], passes: int,
     ``corpus`` has ``ordinal`` (document position), ``ids`` and ``counts``
     (its bag of words); it should be cached by the caller.  Returns, per
     configuration, ``lam`` (topics x terms) and the per-word bound of the
-    final model on its training documents.
+    final model on its training documents.  Configurations train together,
+    one E-step per pass for all of them, in groups of bounded total size.
     """
-    for c in configs:
-        if c.k * n_terms > MODEL_CELL_LIMIT:
-            raise ValueError(f"a {c.k}x{n_terms} model is over the limit of {MODEL_CELL_LIMIT} cells")
+    results = [dict() for _ in configs]
+    for group in config_groups(configs, n_terms):
+        for i, res in zip(group, _fit_group(corpus, n_terms, [configs[i] for i in group], passes, seed,
+                                            with_bound)):
+            results[i] = res
+    return results
+
+
+def _fit_group(corpus: DataFrame, n_terms: int, configs: list[FitConfig], passes: int, seed: int,
+               with_bound: bool) -> list[dict]:
     lams = []
     for c in configs:
         rng = np.random.RandomState(seed)
