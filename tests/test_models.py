@@ -174,13 +174,18 @@ def test_coherence_matches_brute_force(spark):
     rng = np.random.RandomState(1)
     words = [f"w{i}" for i in range(12)]
     docs = [[words[j] for j in rng.randint(0, 12, rng.choice([0, 5, 30, 130, 150]))] for _ in range(40)]
-    topics = [["w0", "w1", "w2", "w3"], ["w4", "w5", "w11", "missing"]]
+    # The third topic shares a term with each of the others.
+    topics = [["w0", "w1", "w2", "w3"], ["w4", "w5", "w11", "missing"], ["w1", "w4", "w6"]]
     df = spark.createDataFrame([(d,) for d in docs], "toks array<string>")
     lead = spark.createDataFrame([(t, w) for t, ws in enumerate(topics) for w in ws], "topic int, term string")
     got = {r.topic: r.coherence for r in models.model_coherence(df, "toks", lead).collect()}
     want = _brute_coherence(docs, topics)
-    for t in range(2):
+    for t in range(3):
         assert got[t] == pytest.approx(want[t], abs=1e-9)
+    index = {w: i for i, w in enumerate(words)}
+    groups = [[index[w] for w in ws if w in index] for ws in topics]
+    counted = {(r.a, r.b) for r in C.window_counts(df, "toks", index, groups=groups).collect() if r.a >= 0}
+    assert counted and all(any(a in g and b in g for g in groups) for a, b in counted)
 
 
 def test_leading_terms_ties_go_to_smaller_id(spark):

@@ -295,15 +295,27 @@ def top_columns(weighted, places: int = 3):
 
 # ---- coherence and report -----------------------------------------------------
 
+# Most leading-term rows (models x topics x terms) scored in one coherence run.
+LEADING_TERMS_LIMIT = 1_000_000
+
+
 def model_coherence(docs: DataFrame, tokens: str, lead: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """C_v coherence per (keys..., topic) of the leading terms ``lead`` (keys, topic, term)."""
     keys = keys or []
-    terms = sorted({r["term"] for r in lead.select("term").distinct().collect()})
+    g = keys + ["topic"]
+    rows = lead.select(*g, "term").limit(LEADING_TERMS_LIMIT + 1).collect()
+    if len(rows) > LEADING_TERMS_LIMIT:
+        raise ValueError("too many leading terms to score in one run")
+    terms = sorted({r["term"] for r in rows})
     index = {t: i for i, t in enumerate(terms)}
+    members: dict = {}
+    for r in rows:
+        members.setdefault(tuple(r[c] for c in g), []).append(index[r["term"]])
     spark = docs.sparkSession
     term_ids = spark.createDataFrame(list(index.items()), "term string, idx int")
     lead_idx = lead.join(F.broadcast(term_ids), "term").select(*keys, "topic", F.col("idx").alias("term"))
-    counts = C.window_counts(docs, tokens, index).persist(StorageLevel.MEMORY_AND_DISK)
+    counts = C.window_counts(docs, tokens, index, groups=list(members.values())).persist(
+        StorageLevel.MEMORY_AND_DISK)
     return C.coherence(counts, lead_idx, keys)
 
 
