@@ -51,3 +51,20 @@ def test_promotion_writes_the_pointer_only_for_a_complete_version(spark, small):
     assert models.production_version(spark, pointer) == models.PRODUCTION
     models.promote(spark, tm, models.CANDIDATE, pointer)
     assert models.production_version(spark, pointer) == models.CANDIDATE
+
+
+def test_monthly_retraining_saves_a_candidate_with_reports(spark, small):
+    from wordmouth.plans import training
+    out = tempfile.mkdtemp(prefix="monthly-")
+    version = training.run_monthly_retraining(spark, small, out)
+    assert version.startswith("cand-") and len(version) == len("cand-20260401T000000")
+    saved = spark.read.parquet(f"{out}/models").where(F.col("version") == version)
+    assert models.check_complete(saved, version).count() == 1
+    tuning = spark.read.option("header", True).csv(f"{out}/tuning/{version}")
+    assert set(tuning.columns) >= {"train_fraction", "topics", "coherence", "chosen"}
+    assert tuning.where(F.col("chosen") == "true").count() == 1
+    report = spark.read.option("header", True).csv(f"{out}/report/{version}")
+    assert report.count() == saved.select("topic").distinct().count()
+    # A month without topic-ready posts trains nothing.
+    with pytest.raises(ValueError, match="insufficient data"):
+        training.run_monthly_retraining(spark, small, tempfile.mkdtemp(prefix="monthly-"), "2030-01-15 00:00:00")
