@@ -203,3 +203,23 @@ def test_stored_model_queries(spark, medium):
     assert len(shares) == 12 and sum(shares) == pytest.approx(1.0)
     coh = models.topic_coherence(spark, medium).collect()
     assert len(coh) == 13 and sum(1 for r in coh if r.topic is None) == 1
+
+
+def test_label_stability_of_a_renumbered_copy_is_total(spark, small, monkeypatch):
+    tm = spark.read.parquet(f"{small}/topic_model.parquet")
+    prod = tm.where(F.col("version") == models.PRODUCTION)
+    k = prod.select("topic").distinct().count()
+    # The same model with its topics renumbered in reverse and its terms renumbered too.
+    copy = prod.select(F.lit("copy").alias("version"), (F.lit(k - 1) - F.col("topic")).alias("topic"),
+                       (F.lit(10_000) - F.col("term_id")).alias("term_id"), "term", "weight", "eta")
+    v = prod.agg(F.max("term_id")).first()[0]
+    copy = copy.withColumn("term_id", F.col("term_id") - F.lit(10_000 - v))
+    both = tm.unionByName(copy.select(*tm.columns))
+    matches = {r.other_topic: r.base_topic for r in models.matched_topics(both, models.PRODUCTION, "copy").collect()}
+    assert matches == {t: k - 1 - t for t in range(k)}
+    monkeypatch.setattr(models, "read_table", lambda s, f, name: both if name == "topic_model" else
+                        spark.read.parquet(f"{f}/{name}.parquet"))
+    rows = models.label_stability(spark, small, models.PRODUCTION, "copy").collect()
+    total = [r for r in rows if r.is_total][0]
+    assert total.posts > 0 and total.changed == 0
+    assert sum(r.posts for r in rows if not r.is_total) == total.posts

@@ -214,6 +214,54 @@ def topic_distance(spark: SparkSession, folder: str, version: str = PRODUCTION)
         (0.5 * F.sum(kl_term(F.col("pa"))) + 0.5 * F.sum(kl_term(F.col("pb")))).alias("jsd"))
 
 
+def matched_topics(topic_model: DataFrame, base: str, other: str) -> DataFrame:
+    """(other_topic, base_topic, overlap): each topic of ``other`` with its closest topic of ``base``.
+
+    Closeness is the overlap sum_w sqrt(p(w) q(w)) of the two term
+    distributions (1 for equal ones, 0 for disjoint ones), terms matched by
+    name since the two versions number their terms differently.  Ties go to
+    the lower base topic; a topic sharing no term with ``base`` has no match.
+    """
+    a = normalised(topic_model, base).select(F.col("topic").alias("base_topic"), "term", F.col("p").alias("pa"))
+    b = normalised(topic_model, other).select(F.col("topic").alias("other_topic"), "term", F.col("p").alias("pb"))
+    overlap = a.join(b, "term").groupBy("other_topic", "base_topic").agg(
+        F.sum(F.sqrt(F.col("pa") * F.col("pb"))).alias("overlap"))
+    w = Window.partitionBy("other_topic").orderBy(F.desc("overlap"), F.asc("base_topic"))
+    return overlap.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
+
+
+def label_stability(spark: SparkSession, folder: str, base: str = PRODUCTION, other: str = CANDIDATE,
+                    as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """How many monthly posts would change leading topic if ``other`` replaced ``base``.
+
+    Both models label the month's posts as the hourly labelling does (the
+    likeliest topic with probability at least 0.1, else none).  The other
+    model's topic is translated to its closest base topic before comparing;
+    a post unlabelled by exactly one model counts as changed.  One row per
+    base leading topic (null: unlabelled) and a total row (``is_total``).
+    """
+    tm = read_table(spark, folder, "topic_model")
+    posts = _monthly_posts(spark, folder, as_of).select("tweet_id", "processed_tokens").persist(
+        StorageLevel.MEMORY_AND_DISK)
+
+    def leading(version: str, name: str) -> DataFrame:
+        model = lda.load_model(tm, version)
+        labelled = lda.infer_topics(posts, "processed_tokens", model, labels=True, places=1, dist=False)
+        return labelled.select("tweet_id", F.col("top_1").alias(name))
+
+    # One row per topic of the other model: a small, bounded side.
+    matches = F.broadcast(matched_topics(tm, base, other).select(
+        F.col("other_topic").alias("other_top"), F.col("base_topic").alias("matched")))
+    both = leading(base, "base_top").join(leading(other, "other_top"), "tweet_id").join(
+        matches, "other_top", "left")
+    changed = ~F.col("base_top").eqNullSafe(F.col("matched"))
+    out = both.rollup("base_top").agg(F.count(F.lit(1)).alias("posts"), F.count_if(changed).alias("changed"),
+                                      F.grouping("base_top").alias("_g"))
+    return out.select(F.lit(base).alias("base_version"), F.lit(other).alias("other_version"),
+                      F.col("base_top").alias("topic"), (F.col("_g") == 1).alias("is_total"), "posts", "changed",
+                      F.try_divide(F.col("changed"), F.col("posts")).alias("changed_share"))
+
+
 # ---- inference over the monthly posts ---------------------------------------
 
 def doc_topics(spark: SparkSession, folder: str, version: str = PRODUCTION,
