@@ -45,24 +45,27 @@ def phrase_scores(docs: DataFrame, tokens: str, keys: list[str] | None = None,
                   min_count: int = MIN_COUNT, threshold: float = THRESHOLD) -> DataFrame:
     """Every adjacent pair of each corpus with its count, score and acceptance.
 
-    ``keys`` name the corpus of each document (none: one corpus).
+    ``keys`` name the corpus of each document (none: one corpus).  Tokens
+    (with a null ``w2``) and adjacent pairs are counted in one aggregation,
+    and the corpus sizes come from the counted rows, so the documents are
+    read and shuffled once.
     """
-    keys = keys or []
-    toks = docs.select(*keys, F.explode(F.col(tokens)).alias("w"))
-    word_n = toks.groupBy(*keys, "w").agg(F.count(F.lit(1)).alias("n"))
-    pair_cols = docs.select(*keys, F.inline(_pairs(F.col(tokens))))
-    pairs = pair_cols.groupBy(*keys, "w1", "w2").agg(F.count(F.lit(1)).alias("n"))
-    if keys:
-        sizes = word_n.groupBy(*keys).agg(F.count(F.lit(1)).alias("_words")).join(
-            pairs.groupBy(*keys).agg(F.count(F.lit(1)).alias("_pairs")), keys, "left")
-        with_w = pairs.join(sizes, keys)
-    else:
-        w_total = word_n.count() + pairs.count()
-        with_w = pairs.withColumns({"_words": F.lit(w_total), "_pairs": F.lit(0)})
+    if not keys:
+        one = phrase_scores(docs.withColumn("_corpus", F.lit(0)), tokens, ["_corpus"], min_count, threshold)
+        return one.drop("_corpus")
+    toks = F.col(tokens)
+    singles = F.transform(toks, lambda t: F.struct(t.alias("w1"), F.lit(None).cast("string").alias("w2")))
+    units = docs.select(*keys, F.inline(F.concat(singles, _pairs(toks))))
+    counts = units.groupBy(*keys, "w1", "w2").agg(F.count(F.lit(1)).alias("n"))
+    word_n = counts.where(F.col("w2").isNull()).select(*keys, F.col("w1").alias("w"), "n")
+    pairs = counts.where(F.col("w2").isNotNull())
+    sizes = counts.groupBy(*keys).agg(F.count_if(F.col("w2").isNull()).alias("_words"),
+                                      F.count_if(F.col("w2").isNotNull()).alias("_pairs"))
+    with_w = pairs.join(sizes, keys)
     a = word_n.select(*keys, F.col("w").alias("w1"), F.col("n").alias("n1"))
     b = word_n.select(*keys, F.col("w").alias("w2"), F.col("n").alias("n2"))
     scored = with_w.join(a, keys + ["w1"]).join(b, keys + ["w2"])
-    vocab = F.col("_words") + F.coalesce(F.col("_pairs"), F.lit(0))
+    vocab = F.col("_words") + F.col("_pairs")
     score = (F.col("n") - F.lit(min_count)) / (F.col("n1") * F.col("n2")) * vocab
     return scored.select(*keys, "w1", "w2", "n", score.cast("double").alias("score")).withColumn(
         "accepted", F.col("score") > F.lit(threshold))
