@@ -11,6 +11,7 @@ from __future__ import annotations
 from datetime import datetime, timedelta, timezone
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -456,7 +457,9 @@ def production_version(spark: SparkSession, pointer_path: str, default: str = PR
     """The version the production pointer names, or ``default`` when none was written."""
     try:
         row = spark.read.json(pointer_path).select("version").first()
-    except Exception:
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
         return default
     return row["version"] if row else default
 
