@@ -144,6 +144,18 @@ def test_grid_in_bounded_groups_equals_grid_together(spark, monkeypatch):
         assert np.allclose(a["lam"], b["lam"], rtol=1e-9) and np.isclose(a["bound"], b["bound"])
 
 
+def test_driver_and_shuffle_sums_train_the_same_models(spark, monkeypatch):
+    df, vocab = _planted(spark, n_docs=60)
+    enc = training.encode_corpus(df.repartition(3), "toks", vocab, ["doc"]).cache()
+    configs = [lda.FitConfig(k=k, alpha=M.symmetric_alpha(k), eta=np.full((k, len(vocab)), 1 / k),
+                             limit=None if k == 3 else 40) for k in (2, 3)]
+    direct = lda.fit(enc, len(vocab), configs, 3)
+    monkeypatch.setattr(lda, "DIRECT_STATS_LIMIT", -1)
+    shuffled = lda.fit(enc, len(vocab), configs, 3)
+    for a, b in zip(direct, shuffled):
+        assert np.allclose(a["lam"], b["lam"], rtol=1e-9) and np.isclose(a["bound"], b["bound"])
+
+
 def _brute_coherence(docs, topics, window=110, e=1e-12):
     wins = []
     for d in docs:

@@ -169,7 +169,86 @@ def _stats_schema(kmax: int) -> T.StructType:
     ])
 
 
+# Most statistic cells (tasks x topics x terms over the models of a pass) that
+# tasks return straight to the driver as dense blocks; beyond it Spark sums the
+# statistics by term over a shuffle.
+DIRECT_STATS_LIMIT = 20_000_000
+
+
 def _pass(corpus: DataFrame, configs: list[FitConfig], lams: list[np.ndarray], with_bound: bool):
+    """One E-step over the corpus for every configuration.
+
+    Returns (statistics, kmax): one row per (cfg, term_id) with the summed
+    statistics in ``v0..``, plus rows with term_id -1 holding the document
+    part of the bound and the word count.
+    """
+    cells = corpus.rdd.getNumPartitions() * sum(c.k for c in configs) * lams[0].shape[1]
+    if cells <= DIRECT_STATS_LIMIT:
+        return _pass_to_driver(corpus, configs, lams, with_bound)
+    return _pass_by_shuffle(corpus, configs, lams, with_bound)
+
+
+def _pass_to_driver(corpus: DataFrame, configs: list[FitConfig], lams: list[np.ndarray], with_bound: bool):
+    """Each task sums its documents' statistics into one dense block per model,
+    and the driver adds the blocks, as MLlib's online LDA aggregates its
+    statistics; one stage and no shuffle, for small total block sizes."""
+    sc = corpus.sparkSession.sparkContext
+    n_terms = lams[0].shape[1]
+    b_betas = sc.broadcast([np.exp(M.dirichlet_expectation(lam)) for lam in lams])
+    b_cfg = sc.broadcast([(c.alpha, c.limit) for c in configs])
+    schema = "cfg int, block binary, bound double, words double"
+
+    def run(batches):
+        betas = b_betas.value
+        cfgs = b_cfg.value
+        acc = [np.zeros((len(alpha), n_terms)) for alpha, _ in cfgs]
+        bound = [0.0] * len(cfgs)
+        words = [0.0] * len(cfgs)
+        for pdf in batches:
+            for ci, (alpha, limit) in enumerate(cfgs):
+                part = pdf if limit is None else pdf[pdf["ordinal"] < limit]
+                if not len(part):
+                    continue
+                batch = M.Batch(list(part["ids"]), list(part["counts"]))
+                gamma, exp_theta, phinorm, beta_cols = M.e_step(batch, betas[ci], alpha, MAX_ITER, TOL)
+                uniq, sums = M.topic_stats(batch, exp_theta, phinorm, beta_cols)
+                if len(uniq):
+                    acc[ci][:, uniq] += sums.T
+                if with_bound:
+                    bound[ci] += M.doc_bound(batch, gamma, phinorm, alpha)
+                    words[ci] += float(batch.counts.sum())
+        yield pd.DataFrame({"cfg": list(range(len(cfgs))), "block": [a.tobytes() for a in acc],
+                            "bound": bound, "words": words})
+
+    rows = corpus.select("ordinal", "ids", "counts").mapInPandas(run, schema).collect()
+    b_betas.unpersist()
+    b_cfg.unpersist()
+    kmax = max(c.k for c in configs)
+    totals = [np.zeros((c.k, n_terms)) for c in configs]
+    bounds = [0.0] * len(configs)
+    words = [0.0] * len(configs)
+    for r in rows:
+        totals[r["cfg"]] += np.frombuffer(r["block"], dtype=np.float64).reshape(configs[r["cfg"]].k, n_terms)
+        bounds[r["cfg"]] += r["bound"]
+        words[r["cfg"]] += r["words"]
+    frames = []
+    for ci, c in enumerate(configs):
+        vals = np.zeros((n_terms, kmax))
+        vals[:, :c.k] = totals[ci].T
+        frame = pd.DataFrame(vals, columns=[f"v{i}" for i in range(kmax)])
+        frame.insert(0, "term_id", np.arange(n_terms))
+        frame.insert(0, "cfg", ci)
+        frame["bound"] = 0.0
+        frame["words"] = 0.0
+        frames.append(frame)
+        if with_bound:
+            extra = {"cfg": [ci], "term_id": [-1], "bound": [bounds[ci]], "words": [words[ci]]}
+            extra.update({f"v{i}": [0.0] for i in range(kmax)})
+            frames.append(pd.DataFrame(extra)[frame.columns])
+    return pd.concat(frames, ignore_index=True), kmax
+
+
+def _pass_by_shuffle(corpus: DataFrame, configs: list[FitConfig], lams: list[np.ndarray], with_bound: bool):
     """One E-step over the corpus for every configuration; sums by term on Spark."""
     sc = corpus.sparkSession.sparkContext
     b_betas = sc.broadcast([np.exp(M.dirichlet_expectation(lam)) for lam in lams])
