@@ -29,6 +29,8 @@ from wordmouth.llm.texts import chosen_rows, mixed, numbered, stored, window_has
 
 SHINGLE = 5
 GROUPS = 64
+#: Groups of the points that decide between sets of one large family.
+FINE_GROUPS = 256
 BLOCKS = 16
 SEEDS = mixed(np.arange(1, BLOCKS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
@@ -45,6 +47,12 @@ def set_id(hashes: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(hashes.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
+def point_of(hashes: np.ndarray, groups: int) -> bytes:
+    """The number of hashes in each group, as 32-bit integers; the top bits name the group."""
+    shift = np.uint64(65 - groups.bit_length())
+    return np.bincount((hashes >> shift).astype(np.int64), minlength=groups).astype("<u4").tobytes()
+
+
 def describe(batches):
     """Each document's set: its id, size, blocks and point."""
     for batch in batches:
@@ -53,8 +61,7 @@ def describe(batches):
             hashes = shingles(text)
             if len(hashes):
                 blocks = mixed(mixed(hashes[None, :] ^ SEEDS[:, None]).min(axis=1) ^ SEEDS).view(np.int64)
-                point = np.bincount((hashes >> np.uint64(58)).astype(np.int64), minlength=GROUPS).astype("<u4").tobytes()
-                out.append((len(hashes), set_id(hashes), blocks, point))
+                out.append((len(hashes), set_id(hashes), blocks, point_of(hashes, GROUPS)))
             else:
                 out.append((0, None, None, None))
         yield pd.concat([batch[["row", "doc_id"]].reset_index(drop=True),
@@ -94,7 +101,7 @@ class RTree:
         return self.order[nodes]
 
 
-def leading_pairs(ids, tree: RTree, components, percent: int) -> list[tuple[int, int]]:
+def leading_pairs(ids, tree: RTree, percent: int, block) -> list[tuple[int, int]]:
     """Pair every set of a block with a leading set that may be similar.
 
     A set without a leader leads those near it.  If all of these have leaders
@@ -112,13 +119,19 @@ def leading_pairs(ids, tree: RTree, components, percent: int) -> list[tuple[int,
     return pairs
 
 
-def open_pairs(ids, tree: RTree, components, percent: int) -> list[tuple[int, int]]:
-    """All pairs of a block that may be similar and lie in different components."""
+def open_pairs(ids, tree: RTree, percent: int, block) -> list[tuple[int, int]]:
+    """All pairs of a block that may be similar and lie in different components.
+
+    A pair that shares several blocks is returned by the first of them only.
+    """
+    components, blocks = block["component"].to_numpy(), np.stack(block["blocks"].to_numpy())
+    here = block["block"].iat[0]
     names, counts = np.unique(components, return_counts=True)
     largest, pairs = names[counts.argmax()], []
     for i in np.flatnonzero(components != largest):
         near = tree.near(tree.points[i], tree.sizes[i], percent)
         near = near[components[near] != components[i]]
+        near = near[blocks[i][(blocks[near] == blocks[i]).argmax(axis=1)] == here]
         pairs += [(ids[i], ids[j]) for j in near]
     return pairs
 
@@ -137,13 +150,12 @@ def pairs_in_blocks(choose, percent: int):
 
     def blocks(batch, cuts):
         ids, sizes = batch["set_id"].to_numpy(), batch["n_shingles"].to_numpy()
-        components, points = batch["component"].to_numpy(), batch["point"].to_numpy()
+        points = batch["point"].to_numpy()
         pairs = []
         for a, b in zip(cuts[:-1], cuts[1:]):
             if b - a > 1:
-                tree = RTree(np.frombuffer(b"".join(points[a:b]), "<u4").reshape(b - a, GROUPS).astype(np.int64),
-                             sizes[a:b])
-                pairs += choose(ids[a:b], tree, components[a:b], percent)
+                tree = RTree(np.frombuffer(b"".join(points[a:b]), "<u4").reshape(b - a, -1), sizes[a:b])
+                pairs += choose(ids[a:b], tree, percent, batch.iloc[a:b])
         if pairs:
             pairs = np.sort(np.array(pairs, np.int64), axis=1)
             yield pd.DataFrame(np.unique(pairs, axis=0), columns=["a", "b"])
@@ -163,6 +175,13 @@ def compare(percent: int):
     return check
 
 
+@F.pandas_udf("hashes binary, point binary")
+def shingle_bytes(texts: pd.Series) -> pd.DataFrame:
+    """The shingles of each text, and their fine point."""
+    found = [shingles(text) for text in texts]
+    return pd.DataFrame({"hashes": [h.tobytes() for h in found], "point": [point_of(h, FINE_GROUPS) for h in found]})
+
+
 def linked(pairs: DataFrame, hashes: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of sets that are similar enough."""
     return (pairs.join(hashes.select(F.col("set_id").alias("a"), F.col("hashes").alias("hashes_a")), "a")
@@ -215,19 +234,19 @@ def group_similar(docs: DataFrame, percent: int = 75) -> DataFrame:
         return written(rows.repartition("block").sortWithinPartitions("block")
                        .mapInPandas(pairs_in_blocks(choose, percent), "a long, b long").distinct())
 
-    first = pairs(members.withColumn("component", F.lit(0).cast("long")), leading_pairs)
+    first = pairs(members, leading_pairs)
     active = first.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     hashes = written(texts.join(sets.join(active, "set_id").select("row", "set_id"), "row")
-                     .select("set_id", F.pandas_udf(lambda t: t.map(lambda x: shingles(x).tobytes()), "binary")("text")
-                             .alias("hashes")))
+                     .select("set_id", shingle_bytes("text").alias("s")).select("set_id", "s.*"))
     links = stored(linked(first, hashes, percent))
     # A set without links so far is a component of its own.
     named = (active.join(components(links), "set_id", "left")
              .select("set_id", F.coalesce("component", "set_id").alias("component")))
-    waiting = members.join(named, "set_id")
+    waiting = (sets.select("set_id", "n_shingles", "blocks", F.explode("blocks").alias("block"))
+               .join(named, "set_id"))
     unsettled = waiting.groupBy("block").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     second = pairs(waiting.join(unsettled.where("low < high").select("block"), "block")
-                   .select("block", "set_id", "n_shingles", "point", "component"), open_pairs)
+                   .join(hashes.select("set_id", "point"), "set_id"), open_pairs)
     names = components(links.union(linked(second, hashes, percent)))
     smallest = (chosen.join(names, "set_id").groupBy("component").agg(F.min("doc_id").alias("component_id"))
                 .join(names, "component").select("set_id", "component", "component_id"))
@@ -243,5 +262,6 @@ def drop_similar(docs: DataFrame, percent: int = 75) -> DataFrame:
     """``docs``, a scan of files, with one document of each component and all without words."""
     rows = group_similar(docs, percent).select("row", "doc_id", F.coalesce("component", "row").alias("component"),
                                                F.col("component").isNull().alias("empty"))
-    first = rows.groupBy("component", "empty").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first"))
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    first = rows.groupBy("component", "empty").agg(F.min(order).alias("first"))
     return chosen_rows(docs, first.select("first.row", F.lit(1).alias("times")))
