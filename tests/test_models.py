@@ -92,7 +92,8 @@ def test_inference_matches_per_document_loop(spark):
     alpha = M.symmetric_alpha(4)
     for i, toks in docs:
         ids, counts = np.unique([vocab.index(t) for t in toks if t in vocab], return_counts=True)
-        want = alpha / alpha.sum() if len(ids) == 0 else _brute_e_step(ids, counts.astype(float), beta, alpha)
+        want = alpha / alpha.sum() if len(ids) == 0 else _brute_e_step(
+            ids, counts.astype(float), beta, alpha, lda.INFER_ITER, lda.INFER_TOL)
         assert np.allclose(got[i], want, atol=1e-6)
         assert got[i].sum() == pytest.approx(1.0)
 

@@ -1,10 +1,9 @@
 """Keep the first copy of every key.
 
 "First" is a total order: the listed order columns ascending, nulls first.
-The survivor is chosen with ``min`` over a struct of those columns, which is a
-hash aggregate with map-side partial aggregation: a key that holds a large
-share of all rows is reduced on each partition before the shuffle, so it never
-piles up in one task, and no sort of whole partitions is needed.
+The survivor is chosen with ``min`` over a struct of those columns.  Spark sorts
+for it and aggregates before the shuffle: a key that holds a large share of all
+rows is reduced on each partition first and never piles up in one task.
 """
 
 from __future__ import annotations

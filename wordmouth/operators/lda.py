@@ -33,6 +33,9 @@ MODEL_CELL_LIMIT = 50_000_000
 DEFAULT_ETA = 0.001
 MAX_ITER = 50
 TOL = 1e-3
+# Inference runs until a document's distribution stands still.
+INFER_ITER = 2000
+INFER_TOL = 1e-6
 
 
 @dataclass
@@ -112,41 +115,28 @@ def infer_topics(df: DataFrame, tokens: str, model: TopicModel, labels: bool = F
     hold the likeliest topics with probability at least ``threshold`` (ties to
     the lower id), null where there is none.
     """
-    spark = df.sparkSession
-    sc = spark.sparkContext
+    sc = df.sparkSession.sparkContext
     b_beta = sc.broadcast(model.exp_elog_beta())
     b_index = sc.broadcast({t: i for i, t in enumerate(model.vocab)})
     alpha = model.doc_alpha()
-    fields = list(df.schema.fields)
-    if dist:
-        fields.append(T.StructField("dist", T.ArrayType(T.DoubleType())))
-    if length:
-        fields.append(T.StructField("length", T.LongType()))
-    if labels:
-        fields += [T.StructField(f"top_{i + 1}", T.IntegerType()) for i in range(places)]
-    schema = T.StructType(fields)
-
-    def run(batches):
-        beta = b_beta.value
-        index = b_index.value
-        for pdf in batches:
-            enc = [_encode(t, index) for t in pdf[tokens]]
-            batch = M.Batch([e[0] for e in enc], [e[1] for e in enc])
-            gamma, _, _, _ = M.e_step(batch, beta, alpha, MAX_ITER, TOL)
-            d = gamma / gamma.sum(axis=1, keepdims=True) if len(pdf) else gamma
-            out = pdf.copy()
-            if dist:
-                out["dist"] = list(d)
-            if length:
-                out["length"] = np.array([int(e[1].sum()) for e in enc], dtype=np.int64)
-            if labels:
-                top = M.top_labels(d, places, threshold)
-                for i in range(places):
-                    out[f"top_{i + 1}"] = pd.array(np.where(top[:, i] >= 0, top[:, i], None) if len(pdf)
-                                                   else [], dtype="Int32")
-            yield out
-
-    return df.mapInPandas(run, schema)
+    tops = [f"top_{i + 1}" for i in range(places)] if labels else []
+    wanted = (["dist"] if dist else []) + (["length"] if length else []) + tops
+
+    # Only the tokens pass through Python; all other columns stay as they are.
+    @F.pandas_udf(", ".join(["dist array<double>", "length long", *(f"{name} int" for name in tops)]))
+    def infer(lists: pd.Series) -> pd.DataFrame:
+        enc = [_encode(t, b_index.value) for t in lists]
+        gamma, _, _, _ = M.e_step(M.Batch([e[0] for e in enc], [e[1] for e in enc]), b_beta.value, alpha,
+                                  INFER_ITER, INFER_TOL)
+        d = gamma / gamma.sum(axis=1, keepdims=True) if len(enc) else gamma
+        out = pd.DataFrame({"dist": list(d), "length": np.array([int(e[1].sum()) for e in enc], dtype=np.int64)})
+        top = M.top_labels(d, places, threshold) if tops else None
+        for i, name in enumerate(tops):
+            out[name] = pd.array(np.where(top[:, i] >= 0, top[:, i], None) if len(enc) else [], dtype="Int32")
+        return out
+
+    inferred = df.withColumn("_topics", infer.asNondeterministic()(tokens))
+    return inferred.select(*df.columns, *[F.col(f"_topics.{name}").alias(name) for name in wanted])
 
 
 @dataclass

@@ -13,7 +13,7 @@ from wordmouth.plans.corpus import prepare_topic
 from wordmouth.plans.posts import in_batches, prepare_sentiment
 from wordmouth.plans.serving import new_rows, to_serving, validate
 from wordmouth.schemas import SERVING_COLUMNS
-from wordmouth.sources.tables import read_table
+from wordmouth.sources.tables import read_if_exists, read_table
 
 LABEL_PLACES = 3
 LABEL_THRESHOLD = 0.1
@@ -102,10 +102,7 @@ def append_serving(spark: SparkSession, labelled: DataFrame, serving_path: str,
     'ok', or 'insufficient data' when there is nothing to add.
     """
     if stored is None:
-        try:
-            stored = spark.read.parquet(serving_path)
-        except Exception:
-            stored = spark.createDataFrame([], "tweet_id bigint")
+        stored = read_if_exists(spark, serving_path, "tweet_id bigint")
     fresh, rejected = publishable(labelled, stored)
     fresh = fresh.checkpoint()
     if not rejected.isEmpty():

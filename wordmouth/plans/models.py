@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta, timezone
 
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -414,7 +415,7 @@ def likelihood_bound(spark: SparkSession, folder: str, version: str = PRODUCTION
     docs = _monthly_posts(spark, folder, as_of)
     corpus = encoded_corpus(docs, "processed_tokens", model.vocab, DOC_ORDER).persist(StorageLevel.MEMORY_AND_DISK)
     bound = lda.likelihood_bound(corpus, model)
-    rows = [(version, model.k, model.n_terms, float(bound), float(2 ** (-bound)))]
+    rows = [(version, model.k, model.n_terms, float(bound), float(np.exp(-bound)))]
     return spark.createDataFrame(rows, "version string, topics int, terms int, per_word_bound double, "
                                        "perplexity double")
 
@@ -427,7 +428,8 @@ def check_complete(topic_model: DataFrame, version: str) -> DataFrame:
         F.count_distinct("term_id").alias("terms"), F.max("term_id").alias("max_term"),
         F.min("term_id").alias("min_term"),
         F.count_distinct("topic", "term_id").alias("cells"),
-        F.count_if(F.col("weight").isNull() | (F.col("weight") <= 0)).alias("bad"),
+        F.count_if(F.col("weight").isNull() | (F.col("weight") <= 0) | F.isnan("weight")
+                   | (F.col("weight") == float("inf"))).alias("bad"),
     )
     ok = ((F.col("topics") > 0) & (F.col("min_topic") == 0) & (F.col("max_topic") == F.col("topics") - 1)
           & (F.col("min_term") == 0) & (F.col("max_term") == F.col("terms") - 1)

@@ -16,11 +16,10 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", app_name: str = "wordmouth",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Create or fetch a session configured the way the jobs expect."""
     builder = (
         SparkSession.builder.master(master).appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -30,6 +29,10 @@ def build_session(master: str = "local[*]", app_name: str = "wordmouth",
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
+    if shuffle_partitions is None and master.startswith("local"):
+        shuffle_partitions = 8  # a cluster keeps its own setting
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
