@@ -175,7 +175,6 @@ def compare(percent: int):
     return check
 
 
-@F.pandas_udf("hashes binary, point binary")
 def shingle_bytes(texts: pd.Series) -> pd.DataFrame:
     """The shingles of each text, and their fine point."""
     found = [shingles(text) for text in texts]
@@ -237,7 +236,7 @@ def group_similar(docs: DataFrame, percent: int = 75) -> DataFrame:
     first = pairs(members, leading_pairs)
     active = first.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     hashes = written(texts.join(sets.join(active, "set_id").select("row", "set_id"), "row")
-                     .select("set_id", shingle_bytes("text").alias("s")).select("set_id", "s.*"))
+                     .select("set_id", F.pandas_udf(shingle_bytes, "hashes binary, point binary")("text").alias("s")).select("set_id", "s.*"))
     links = stored(linked(first, hashes, percent))
     # A set without links so far is a component of its own.
     named = (active.join(components(links), "set_id", "left")

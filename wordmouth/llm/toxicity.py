@@ -112,7 +112,6 @@ def levels(lexicon: Lexicon):
     return measure
 
 
-@F.pandas_udf("map<string,int>")
 def word_starts(texts: pd.Series) -> pd.Series:
     """How many words of a folded text begin with each sequence of ``LENGTHS`` letters."""
     fold = Folding()
@@ -126,7 +125,8 @@ def telling_starts(sample: DataFrame, least_share: float = 0.01, least_lift: flo
     At least ``least_share`` of the toxic texts, and three, must hold one, which
     bounds how many there can be.  Copies of a text count once.
     """
-    texts = stored(sample.dropDuplicates(["text"]).select("label", word_starts("text").alias("starts")))
+    starts = F.pandas_udf(word_starts, "map<string,int>")("text")
+    texts = stored(sample.dropDuplicates(["text"]).select("label", starts.alias("starts")))
     toxic = texts.where("label = 1").count()
     counts = (texts.select("label", F.explode("starts").alias("start", "times")).groupBy("start")
               .agg(F.sum("label").alias("texts"), F.sum(F.col("times") * F.col("label")).alias("toxic"),
