@@ -3,8 +3,8 @@
 Two fixed rules reject texts that are very short or mostly repeat themselves.
 The rest is judged by how unusual its rule statistics are: an isolation forest,
 grown on labelled documents, cuts the space of statistics at random, and a
-document that few cuts set apart is anomalous.  The threshold is the score that
-all but a small share of the labelled good documents stay below.
+document that few cuts set apart is anomalous.  The threshold lies between the
+scores of labelled good and bad documents.
 """
 
 from __future__ import annotations
@@ -47,7 +47,12 @@ def repeated_lines(text: str) -> int:
 
 
 def rule_statistics(text: str) -> tuple[list[int], list[float]]:
-    """The counts named in ``COUNTS`` and the shares that the forest looks at."""
+    """The counts named in ``COUNTS`` and the shares that the forest looks at.
+
+    Symbols count in hundredths of all characters, capitals and punctuation in
+    tenths: smaller differences say nothing about quality, and cuts between
+    them would make ordinary texts look unusual.
+    """
     raw = text.encode("utf-8", "replace")
     words = raw.split()
     n = len(words)
@@ -55,8 +60,8 @@ def rule_statistics(text: str) -> tuple[list[int], list[float]]:
     chars = len(text) - int(of[BLANK_BYTES].sum())
     symbols, lines, again = int(of[SYMBOL_BYTES].sum()), repeated_lines(text), repeated_words(words)
     per_char = 1 / max(chars, 1)
-    shares = [chars / max(n, 1), symbols * per_char, lines / (text.count("\n") + 1), again / max(n, 1),
-              of[UPPER_BYTES].sum() * per_char, of[MARK_BYTES].sum() * per_char]
+    shares = [round(symbols * per_char, 2), round(float(of[UPPER_BYTES].sum()) * per_char, 1),
+              round(float(of[MARK_BYTES].sum()) * per_char, 1)]
     return [n, chars, symbols, lines, again], shares
 
 
@@ -89,7 +94,7 @@ def usual_path(n: int) -> float:
     return 0.0 if n < 2 else 2 * (np.log(n - 1) + 0.5772156649) - 2 * (n - 1) / n if n > 2 else 1.0
 
 
-def grow_forest(x: np.ndarray, trees: int = 100, sample: int = 256, seed: int = 7) -> Forest:
+def grow_forest(x: np.ndarray, trees: int = 200, sample: int = 64, seed: int = 7) -> Forest:
     """Grow random trees, each on ``sample`` rows of ``x``."""
     rng = np.random.default_rng(seed)
     size = min(sample, len(x))
@@ -121,17 +126,21 @@ def grow_forest(x: np.ndarray, trees: int = 100, sample: int = 256, seed: int =
 def fit_forest(docs: DataFrame, labels: DataFrame, sample_rows: int = 10_000, keep_good: float = 0.995) -> Forest | None:
     """Grow the forest on at most ``sample_rows`` labelled documents and set its threshold.
 
-    Of the labelled good documents that pass the fixed rules, the share
-    ``keep_good`` stays below the threshold.  Without any, the result is None.
+    Only documents that pass the fixed rules count.  At least the share
+    ``keep_good`` of the good ones stays below the threshold, which lies halfway
+    to the median of the bad ones if that is higher.  Without good documents the
+    result is None.
     """
-    sample = labelled_sample(docs, labels.where("quality = 1"), "quality", sample_rows)
-    rows = sample.select(verdicts(None)("text").alias("v")).select("v.*").toPandas()
-    good = np.array(rows.loc[~rows["base_failed"], "shares"].tolist(), dtype=float)
-    if not len(good):
+    sample = labelled_sample(docs, labels, "quality", sample_rows)
+    rows = sample.select("label", verdicts(None)("text").alias("v")).select("label", "v.*").toPandas()
+    rows = rows[~rows["base_failed"].astype(bool)]
+    x, good = np.array(rows["shares"].tolist(), dtype=float), rows["label"].to_numpy() == 1
+    if not good.any():
         return None
-    good = good[np.lexsort(good.T)]  # the same forest whatever order the rows arrive in
-    forest = grow_forest(good)
-    forest.threshold = float(np.quantile(forest.scores(good), keep_good))
+    forest = grow_forest(x[np.lexsort(x.T)])  # the same forest whatever order the rows arrive in
+    scores = forest.scores(x)
+    usual = float(np.quantile(scores[good], keep_good))
+    forest.threshold = max(usual + 1e-6, (usual + float(np.median(scores[~good]))) / 2 if (~good).any() else 0.0)
     return forest
 
 
