@@ -102,9 +102,9 @@ def fit_machine(docs: DataFrame, labels: DataFrame, learn_from=None, sample_rows
     rows = sample.select("label", vectors("text").alias("x")).select("label", "x.*").toPandas()
     if rows["label"].nunique() < 2:
         return None
-    found = sorted(((p, s, y) for p, s, y in zip(rows["places"], rows["stats"], rows["label"])),
-                   key=lambda row: (row[1].tolist(), row[0].tolist(), row[2]))  # whatever order the rows arrive in
-    return train([(p, s) for p, s, _ in found], np.array([y for *_, y in found], dtype=float))
+    found = sorted((list(s), list(p), y) for p, s, y in zip(rows["places"], rows["stats"], rows["label"]))
+    texts = [(np.array(places, np.int32), np.array(stats)) for stats, places, _ in found]
+    return train(texts, np.array([y for *_, y in found], dtype=float))
 
 
 def quality(docs: DataFrame, machine: Machine | None, score: str = "score") -> DataFrame:
