@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wordmouth.operators import lda
 from wordmouth.operators.sentiment import add_sentiment
-from wordmouth.plans import models
+from wordmouth.plans import model_store, models
 from wordmouth.plans.corpus import prepare_topic
 from wordmouth.plans.posts import in_batches, prepare_sentiment
 from wordmouth.plans.serving import new_rows, to_serving, validate
@@ -26,11 +26,13 @@ def label_topics(topic_ready: DataFrame, model: lda.TopicModel) -> DataFrame:
 
 
 def _topic_rows(spark: SparkSession, folder: str, version: str, start=None, end=None,
-                phrase_table: DataFrame | None = None) -> DataFrame:
+                phrase_table: DataFrame | None = None, topic_model: DataFrame | None = None) -> DataFrame:
     raw = in_batches(read_table(spark, folder, "raw_posts"), start, end)
     prepared = prepare_sentiment(raw).persist(StorageLevel.MEMORY_AND_DISK)
     topic_ready = prepare_topic(prepared, read_table(spark, folder, "word_lists"), phrase_table)
-    model = lda.load_model(read_table(spark, folder, "topic_model"), version)
+    if topic_model is None:
+        topic_model = read_table(spark, folder, "topic_model")
+    model = lda.load_model(topic_model, version)
     return label_topics(topic_ready, model)
 
 
@@ -39,11 +41,15 @@ def label_topic_hours(spark: SparkSession, folder: str, version: str = models.PR
     return _topic_rows(spark, folder, version, start, end)
 
 
-def run_label_topics(spark: SparkSession, folder: str, stage_path: str, version: str = models.PRODUCTION,
-                     start=None, end=None) -> str:
-    """Label the hours in [start, end) into the topic-labelled stage table; returns a status."""
+def run_label_topics(spark: SparkSession, folder: str, stage_path: str, store: str, start=None, end=None) -> str:
+    """Label the hours in [start, end) with the promoted model of the store; returns a status.
+
+    The rows go into the topic-labelled stage table at ``stage_path``.
+    """
     from wordmouth.sources.sinks import write_hourly_stage
-    return write_hourly_stage(label_topic_hours(spark, folder, version, start, end), stage_path)
+    rows = _topic_rows(spark, folder, model_store.in_production(spark, store), start, end,
+                       topic_model=model_store.stored_models(spark, folder, store))
+    return write_hourly_stage(rows, stage_path)
 
 
 def join_labels(topic_rows: DataFrame, sentiment_rows: DataFrame) -> DataFrame:

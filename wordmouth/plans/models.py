@@ -447,23 +447,27 @@ def promote_model(spark: SparkSession, folder: str, version: str = CANDIDATE) ->
 
 
 def promote(spark: SparkSession, topic_model: DataFrame, version: str, pointer_path: str) -> DataFrame:
-    """Point the production name at ``version`` (written only when the version is complete)."""
+    """Record ``version`` as the production model, only when it is complete.
+
+    Promotions are appended, so a write that fails leaves the last one in force.
+    """
     checked = check_complete(topic_model, version).persist()
     if checked.isEmpty():
         raise ValueError(f"model version {version!r} is missing or incomplete")
-    checked.withColumn("promoted_at", F.current_timestamp()).coalesce(1).write.mode("overwrite").json(pointer_path)
+    checked.withColumn("promoted_at", F.current_timestamp()).coalesce(1).write.mode("append").json(pointer_path)
     return checked
 
 
 def production_version(spark: SparkSession, pointer_path: str, default: str = PRODUCTION) -> str:
-    """The version the production pointer names, or ``default`` when none was written."""
+    """The version promoted last, or ``default`` when none was."""
     try:
-        row = spark.read.json(pointer_path).select("version").first()
+        promotions = spark.read.schema("version string, promoted_at timestamp").json(pointer_path)
+        row = promotions.agg(F.max_by("version", "promoted_at").alias("version")).first()
     except AnalysisException as err:
         if err.getCondition() != "PATH_NOT_FOUND":
             raise
         return default
-    return row["version"] if row else default
+    return row["version"] or default
 
 
 # Reference SQL (DuckDB) for the stored-model queries above (default parameters).
