@@ -119,23 +119,28 @@ def word_starts(texts: pd.Series) -> pd.Series:
                       for t in texts], dtype=object)
 
 
-def telling_starts(sample: DataFrame, least_share: float = 0.01, least_lift: float = 8.0) -> dict[str, float]:
+def telling_starts(sample: DataFrame, least_share: float = 0.01, least_lift: float = 8.0,
+                   least_spread: float = 2.0) -> dict[str, float]:
     """Word beginnings much more frequent in toxic than in other texts, with the log of how much.
 
     At least ``least_share`` of the toxic texts, and three, must hold one, which
-    bounds how many there can be.  Copies of a text count once.
+    bounds how many there can be.  The share of toxic texts that hold one must be
+    ``least_spread`` times that of the others, so that a common word which a few
+    texts repeat isn't taken for an insult.  Copies of a text count once.
     """
     starts = F.pandas_udf(word_starts, "map<string,int>")("text")
     texts = stored(sample.dropDuplicates(["text"]).select("label", starts.alias("starts")))
-    toxic = texts.where("label = 1").count()
+    toxic, other = texts.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
     counts = (texts.select("label", F.explode("starts").alias("start", "times")).groupBy("start")
-              .agg(F.sum("label").alias("texts"), F.sum(F.col("times") * F.col("label")).alias("toxic"),
+              .agg(F.sum("label").alias("texts"), F.sum(1 - F.col("label")).alias("other_texts"),
+                   F.sum(F.col("times") * F.col("label")).alias("toxic"),
                    F.sum(F.col("times") * (1 - F.col("label"))).alias("other")))
     totals = counts.where(F.length("start") == LENGTHS[0]).agg(F.sum("toxic"), F.sum("other")).first()
     if not toxic or not totals[1]:
         return {}
     lift = (F.col("toxic") + 0.5) / float(totals[0] or 1) / ((F.col("other") + 1) / float(totals[1]))
-    found = counts.where((F.col("texts") >= max(3.0, least_share * toxic)) & (lift >= least_lift))
+    spread = F.col("texts") * other >= least_spread * toxic * F.col("other_texts")
+    found = counts.where((F.col("texts") >= max(3.0, least_share * toxic)) & (lift >= least_lift) & spread)
     return {r.start: r.weight for r in found.select("start", F.log(lift).alias("weight")).collect()}
 
 
