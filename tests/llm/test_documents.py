@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from wordmouth.llm import (bpe, exact_duplicates, mixture, personal_data, quality_model, quality_rules,
-                           repeated_passages, shards, similar_documents, toxicity)
+                           repeated_passages, shards, similar_documents, texts, toxicity)
 
 SCHEMA = "doc_id long, text string, source string, row string, size string, score string"
 
@@ -65,6 +65,27 @@ def test_exact_duplicates(spark, rows, tmp_path):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {min(ids) for ids in groups.values()}
 
 
+def test_rows_keep_their_numbers_when_scans_split_anew(spark, tmp_path):
+    data = [(i, f"text {i // 2} " * 9, "a") for i in range(60)]
+    spark.createDataFrame([(i, t, s, "x", "y", "z") for i, t, s in data], SCHEMA).repartition(12).write.parquet(str(tmp_path / "d"))
+    docs = spark.read.parquet(str(tmp_path / "d"))
+    setting = "spark.sql.files.openCostInBytes"
+    spark.conf.set(setting, "1")  # many files a task
+    try:
+        table_of_rows = texts.numbered(docs)
+        before = {r.row: r.doc_id for r in table_of_rows.collect()}
+        results = [exact_duplicates.drop_duplicates(docs), similar_documents.drop_similar(docs)]
+        mix = mixture.mixed_documents(docs, [1.0], share=0.5)
+        want = {r.doc_id for r in mixture.mix_sources(docs, [1.0], share=0.5).where("times > 0").collect()}
+        spark.conf.set(setting, str(2 ** 30))  # one file a task
+        assert {r.row: r.doc_id for r in table_of_rows.collect()} == before
+        for kept in results:
+            assert sorted(r.doc_id for r in kept.collect()) == list(range(0, 60, 2))
+        assert {r.doc_id for r in mix.collect()} == want
+    finally:
+        spark.conf.unset(setting)
+
+
 def test_repeated_rows_and_null_ids_keep_one(spark):
     docs = table(spark, [(1, "a", None), (1, "a", None), (None, "a", None), (None, "b", None), (None, "b", None)])
     got = exact_duplicates.mark_duplicates(docs).where("kept").collect()

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordmouth.llm.texts import BLANKS, chosen_rows, row_number, stored, whole_text
+from wordmouth.llm.texts import BLANKS, chosen_rows, numbered_documents, row_number, stored, whole_text
 
 
 def normalised(text: Column | str) -> Column:
@@ -36,12 +36,16 @@ def mark_duplicates(docs: DataFrame, ways: int = 8) -> DataFrame:
     empty.  The smallest doc_id stays, null ids come last, and of rows with the
     same id exactly one stays.  An empty table gives an empty result.
     """
+    return mark_rows(docs.select(row_number(), "doc_id", "text"), ways)
+
+
+def mark_rows(numbered: DataFrame, ways: int = 8) -> DataFrame:
+    """``mark_duplicates`` for documents that have a row number."""
     rows = stored(
-        docs.select("doc_id", normalised("text").alias("text"))
+        numbered.select("row", "doc_id", normalised("text").alias("text"))
         .select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest"),
                 F.octet_length("text").alias("n_bytes"),
-                F.spark_partition_id().cast("long").alias("run"),
-                row_number()))
+                F.spark_partition_id().cast("long").alias("run"), "row"))
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")
     runs = rows.groupBy("run", "digest", "n_bytes").agg(F.min(order).alias("first"),
                                                          F.count("*").alias("copies"))
@@ -58,5 +62,7 @@ def mark_duplicates(docs: DataFrame, ways: int = 8) -> DataFrame:
 
 
 def drop_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs``, a scan of files, with one row for each text."""
-    return chosen_rows(docs, mark_duplicates(docs).select("row", F.col("kept").cast("int").alias("times")))
+    """``docs`` with one row for each text."""
+    documents = numbered_documents(docs)
+    marked = mark_rows(documents.select("row", "document.doc_id", "document.text"))
+    return chosen_rows(documents, marked.select("row", F.col("kept").cast("int").alias("times")))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordmouth.llm.texts import WORD, chosen_rows, row_number, stored, whole_text
+from wordmouth.llm.texts import WORD, chosen_rows, numbered_documents, row_number, stored, whole_text
 
 #: Hash bits per histogram level: a source has at most 65,536 buckets at a time.
 LEVEL_BITS = 16
@@ -87,8 +87,13 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.5, most:
     Null sources form one source; a null or empty text has no words.  Rows that
     repeat both id and text share a hash and so are taken alike.
     """
-    rows = stored(docs.select(
-        row_number(), "doc_id", "source", F.concat(F.lit("="), "source").alias("source_key"),
+    return mix_rows(docs.select(row_number(), "doc_id", "text", "source"), weights, share, most)
+
+
+def mix_rows(numbered: DataFrame, weights: list[float], share: float, most: float) -> DataFrame:
+    """``mix_sources`` for documents that have a row number."""
+    rows = stored(numbered.select(
+        "row", "doc_id", "source", F.concat(F.lit("="), "source").alias("source_key"),
         F.regexp_count(whole_text("text"), F.lit(WORD)).cast("long").alias("size"),
         F.xxhash64("doc_id", F.crc32(whole_text("text"))).alias("hash"))
         .withColumn("source_key", F.coalesce("source_key", F.lit(""))))
@@ -105,5 +110,7 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.5, most:
 
 
 def mixed_documents(docs: DataFrame, weights: list[float], share: float = 1.5, most: float = 2.0) -> DataFrame:
-    """The mix itself: ``docs``, a scan of files, with each row as often as the mix takes it."""
-    return chosen_rows(docs, mix_sources(docs, weights, share, most))
+    """The mix itself: ``docs`` with each row as often as the mix takes it."""
+    documents = numbered_documents(docs)
+    rows = documents.select("row", "document.doc_id", "document.text", "document.source")
+    return chosen_rows(documents, mix_rows(rows, weights, share, most))

@@ -25,7 +25,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordmouth.llm.texts import chosen_rows, mixed, numbered, stored, window_hashes, word_hashes, written
+from wordmouth.llm.texts import (chosen_rows, mixed, numbered, numbered_documents, stored, whole_text, window_hashes,
+                                 word_hashes, written)
 
 SHINGLE = 5
 GROUPS = 64
@@ -219,8 +220,12 @@ def group_similar(docs: DataFrame, percent: int = 75) -> DataFrame:
     never the smallest, unless a component has no other.  Repeated rows share a
     component; an empty table gives an empty result.
     """
-    kind = dict(docs.dtypes)["doc_id"]
-    texts = numbered(docs)
+    return group_rows(numbered(docs), percent)
+
+
+def group_rows(texts: DataFrame, percent: int) -> DataFrame:
+    """``group_similar`` for a stored table of row number, doc_id and text."""
+    kind = dict(texts.dtypes)["doc_id"]
     described = written(texts.mapInPandas(describe, f"row long, doc_id {kind}, n_shingles long, set_id long, "
                                                     "blocks array<long>, point binary"))
     # Of equal sets, one row stands for all.
@@ -258,9 +263,11 @@ def group_similar(docs: DataFrame, percent: int = 75) -> DataFrame:
 
 
 def drop_similar(docs: DataFrame, percent: int = 75) -> DataFrame:
-    """``docs``, a scan of files, with one document of each component and all without words."""
-    rows = group_similar(docs, percent).select("row", "doc_id", F.coalesce("component", "row").alias("component"),
+    """``docs`` with one document of each component and all without words."""
+    documents = numbered_documents(docs)
+    texts = documents.select("row", "document.doc_id", whole_text("document.text").alias("text"))
+    rows = group_rows(texts, percent).select("row", "doc_id", F.coalesce("component", "row").alias("component"),
                                                F.col("component").isNull().alias("empty"))
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
     first = rows.groupBy("component", "empty").agg(F.min(order).alias("first"))
-    return chosen_rows(docs, first.select("first.row", F.lit(1).alias("times")))
+    return chosen_rows(documents, first.select("first.row", F.lit(1).alias("times")))

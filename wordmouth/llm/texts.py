@@ -91,27 +91,32 @@ def window_hashes(words: np.ndarray, length: int) -> np.ndarray:
 
 
 def row_number() -> Column:
-    """A number for each row, the same at every scan of the same files."""
+    """A number for each row.
+
+    It depends on how a scan is split, which may change from job to job: store
+    the rows with their numbers before anything is joined on them.
+    """
     return F.monotonically_increasing_id().alias("row")
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """Row number, doc_id and text."""
-    return docs.select(row_number(), "doc_id", whole_text("text").alias("text"))
+    """Row number, doc_id and text, stored so that a row keeps its number."""
+    return written(docs.select(row_number(), "doc_id", whole_text("text").alias("text")))
 
 
-def chosen_rows(docs: DataFrame, rows: DataFrame) -> DataFrame:
-    """``docs`` with all its columns, each row as often as ``rows`` (row, times) says.
+def numbered_documents(docs: DataFrame) -> DataFrame:
+    """Row number and ``document``, a struct of all columns, stored so that a row keeps its number."""
+    return written(docs.select(row_number(), F.struct("*").alias("document")))
 
-    ``docs`` must be a scan of files, so that its row numbers stay the same.
-    """
-    inner = docs.select(F.struct("*").alias("document"), row_number())
-    return (inner.join(rows.where("times > 0").select("row", "times"), "row")
+
+def chosen_rows(documents: DataFrame, rows: DataFrame) -> DataFrame:
+    """The columns of numbered documents, each row as often as ``rows`` (row, times) says."""
+    return (documents.join(rows.where("times > 0").select("row", "times"), "row")
             .select("document", F.explode(F.sequence(F.lit(1), F.col("times").cast("int")))).select("document.*"))
 
 
 def written(df: DataFrame) -> DataFrame:
     """The rows of ``df`` as a Parquet table in the shared checkpoint folder: smaller than a checkpoint."""
     path = work_dir(df.sparkSession, "table")
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
