@@ -175,6 +175,17 @@ def test_personal_data(spark):
     assert got[6] == got[7] == got[8] == [] and got[9] == [("email", "x@y.zz")] * 300
 
 
+def test_account_numbers_end_before_the_next_word(spark):
+    # Made up for the test, like all account numbers here.
+    accounts = ["ES91 2100 0418 4502 0005 1332", "BE68 5390 0754 7034", "AT611904300234573201", "NO93 8601 1117 947",
+                "GB29 NWBK 6016 1331 9268 19"]
+    data = {i: f"to {account} {word}" for i, (account, word) in enumerate(
+        (a, w) for a in accounts for w in ("BIC", "2027", "EUR 20", "", "now"))}
+    found = personal_data.find_personal_data(table(spark, [(i, t, None) for i, t in data.items()]))
+    got = {r.doc_id: [data[r.doc_id][s.start:s.end] for s in r.found if s.kind == "iban"] for r in found.collect()}
+    assert got == {i: [accounts[i // 5]] for i in data}
+
+
 def test_rule_statistics():
     text = "a b c d\na b c e\n\na b c d\n#x $"
     counts, _ = quality_rules.rule_statistics(text)

@@ -62,6 +62,25 @@ def n_digits(low: int, high: int) -> Callable[[Column], Column]:
     return lambda value: F.length(digits(value)).between(low, high)
 
 
+#: Countries by the number of characters in their bank account numbers.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU"}
+
+
+def account_pattern() -> str:
+    """Account numbers, plain or in groups of four, that end where their country's end."""
+    def of_length(length: int, countries: str) -> str:
+        groups, rest = divmod(length - 4, 4)
+        end = rf"\x20?[A-Z0-9]{{{rest}}}" if rest else ""
+        return rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]{{4}}){{{groups}}}{end}"
+    numbers = "|".join(of_length(*item) for item in ACCOUNT_LENGTHS.items())
+    return rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{numbers})(?![A-Za-z0-9])"
+
+
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 
 KINDS = (
@@ -76,8 +95,7 @@ KINDS = (
          lambda value: n_digits(14, 19)(value) & luhn_valid(digits(value)), 0.8, "card|credit|visa|karte|carte"),
     # \+[0-9][\x20().0-9-]+[0-9], 10 to 15 digits
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", r"\+[0-9]", n_digits(10, 15), 0.8, "phone|tel|call|mobile"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
-         "[A-Z]{2}[0-9]{2}", mod97_valid, 0.9, "iban|account|bank|konto|compte|cuenta"),
+    Kind("iban", account_pattern(), "[A-Z]{2}[0-9]{2}", mod97_valid, 0.9, "iban|account|bank|konto|compte|cuenta"),
     # A number without a country code is personal only where a word says so.
     Kind("local_phone", r"(?<![0-9A-Za-z+.-])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9A-Za-z-])",
          r"[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}", n_digits(10, 10), 0.2, "phone|tel|call|mobile|fax"),
