@@ -149,6 +149,26 @@ def test_similar_documents(spark, rows, tmp_path):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == set(group.values())
 
 
+def test_large_families_are_divided_without_losing_links(spark, tmp_path, monkeypatch):
+    rng = random.Random(8)
+    data = []
+    for family in range(3):  # chains: only neighbours are similar
+        text = words(rng, 100)
+        for _ in range(60):
+            text = text[:]
+            text[rng.randrange(100)] = "new" + str(rng.randrange(10 ** 6))
+            data.append((len(data), " ".join(["same"] * 6 + text), None))
+    docs = table(spark, data, tmp_path)
+    whole = {r.doc_id: r.component_id for r in similar_documents.group_similar(docs).collect()}
+    assert set(whole.values()) == {0, 60, 120}
+    monkeypatch.setattr(similar_documents, "MOST_SETS", 5)
+    monkeypatch.setattr(similar_documents, "LEADERS", 1)
+    assert {r.doc_id: r.component_id for r in similar_documents.group_similar(docs).collect()} == whole
+    members = spark.range(1000).select(F.lit(7).cast("long").alias("block"), F.xxhash64("id").alias("set_id"))
+    parts = similar_documents.dealt(members, similar_documents.large_blocks(members), F.lit(False))
+    assert parts.count() == 1000 and parts.groupBy("part").count().agg(F.max("count")).first()[0] < 25
+
+
 def test_tree_finds_every_similar_point():
     rng = np.random.default_rng(1)
     points = rng.poisson(3, (300, 16)).astype(np.uint32)

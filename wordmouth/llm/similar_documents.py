@@ -14,6 +14,11 @@ four thousand million.
 A large group of copies isn't compared pair by pair.  First every set is paired
 with one leading set per block; what is then still unconnected is compared in
 full with the sets outside its own component.
+
+A block of many sets is dealt out to parts of bounded size, each with a tree of
+its own.  The same few leading sets go to every part, so that a large group is
+connected across parts; later, the sets outside the block's largest component
+visit all parts, so that no pair is missed.
 """
 
 from __future__ import annotations
@@ -33,6 +38,12 @@ GROUPS = 64
 #: Groups of the points that decide between sets of one large family.
 FINE_GROUPS = 256
 BLOCKS = 16
+#: Sets in one tree, about; larger blocks are divided.
+MOST_SETS = 8192
+#: Sets of a divided block, about, that lead in all its parts.
+LEADERS = 256
+#: Pairs held before they are passed on.
+MOST_PAIRS = 200_000
 SEEDS = mixed(np.arange(1, BLOCKS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
 
@@ -102,13 +113,13 @@ class RTree:
         return self.order[nodes]
 
 
-def leading_pairs(ids, tree: RTree, percent: int, block) -> list[tuple[int, int]]:
+def leading_pairs(ids, tree: RTree, percent: int, block):
     """Pair every set of a block with a leading set that may be similar.
 
     A set without a leader leads those near it.  If all of these have leaders
-    already, it is paired with one of them.
+    already, it is paired with one of them.  Yields lists of pairs.
     """
-    pairs, led = [], np.zeros(len(ids), bool)
+    led = np.zeros(len(ids), bool)
     for i in np.argsort(ids):
         if not led[i]:
             led[i] = True
@@ -116,53 +127,96 @@ def leading_pairs(ids, tree: RTree, percent: int, block) -> list[tuple[int, int]
             near = near[near != i]
             new = near[~led[near]]
             led[new] = True
-            pairs += [(ids[i], ids[j]) for j in (new if len(new) else near[:1])]
-    return pairs
+            yield [(ids[i], ids[j]) for j in (new if len(new) else near[:1])]
 
 
-def open_pairs(ids, tree: RTree, percent: int, block) -> list[tuple[int, int]]:
+def open_pairs(ids, tree: RTree, percent: int, block, guests=None):
     """All pairs of a block that may be similar and lie in different components.
 
-    A pair that shares several blocks is returned by the first of them only.
+    With ``guests``, sets from other parts of the block, the pairs of a guest
+    and a set of this part.  A pair that shares several blocks is returned by the
+    first of them only.  Yields lists of pairs.
     """
     components, blocks = block["component"].to_numpy(), np.stack(block["blocks"].to_numpy())
     here = block["block"].iat[0]
-    names, counts = np.unique(components, return_counts=True)
-    largest, pairs = names[counts.argmax()], []
-    for i in np.flatnonzero(components != largest):
-        near = tree.near(tree.points[i], tree.sizes[i], percent)
-        near = near[components[near] != components[i]]
-        near = near[blocks[i][(blocks[near] == blocks[i]).argmax(axis=1)] == here]
-        pairs += [(ids[i], ids[j]) for j in near]
-    return pairs
+    if guests is None:
+        names, counts = np.unique(components, return_counts=True)
+        guests = block[components != names[counts.argmax()]]
+    for own, size, component, its_blocks, point in zip(*(guests[name].to_numpy() for name in (
+            "set_id", "n_shingles", "component", "blocks", "point"))):
+        near = tree.near(np.frombuffer(point, "<u4"), size, percent)
+        near = near[components[near] != component]
+        near = near[its_blocks[(blocks[near] == its_blocks).argmax(axis=1)] == here]
+        yield [(own, ids[j]) for j in near]
 
 
 def pairs_in_blocks(choose, percent: int):
-    """Read sets sorted by block and apply ``choose`` to each block of two or more."""
+    """Read sets sorted by block, part and guest, and apply ``choose`` to each part.
+
+    Only one part is held at a time; its guests come after it and pass by in batches.
+    """
     def find(batches):
-        rest = None
+        rest, hosts = None, {}
         for batch in batches:
             batch = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
-            cuts = np.flatnonzero(np.r_[True, batch["block"].to_numpy()[1:] != batch["block"].to_numpy()[:-1]])
-            yield from blocks(batch, cuts)
-            rest = batch.iloc[cuts[-1]:]  # the last block may go on
+            keys = batch[["block", "part", "guest"]].to_numpy(np.int64)
+            cuts = np.flatnonzero(np.r_[True, (keys[1:] != keys[:-1]).any(axis=1)])
+            if keys[-1, 2]:
+                cuts = np.r_[cuts, len(batch)]
+            yield from parts(batch, keys, cuts, hosts)
+            rest = batch.iloc[cuts[-1]:] if cuts[-1] < len(batch) else None  # the last part may go on
         if rest is not None:
-            yield from blocks(rest, np.array([0, len(rest)]))
+            yield from parts(rest, rest[["block", "part", "guest"]].to_numpy(np.int64), [0, len(rest)], hosts)
+
+    def parts(batch, keys, cuts, hosts):
+        pairs = []
+        for found in chosen(batch, keys, cuts, hosts):
+            pairs += found
+            if len(pairs) > MOST_PAIRS:
+                yield table(pairs)
+                pairs = []
+        if pairs:
+            yield table(pairs)
 
-    def blocks(batch, cuts):
+    def chosen(batch, keys, cuts, hosts):
         ids, sizes = batch["set_id"].to_numpy(), batch["n_shingles"].to_numpy()
         points = batch["point"].to_numpy()
-        pairs = []
         for a, b in zip(cuts[:-1], cuts[1:]):
-            if b - a > 1:
+            divided = keys[a, 1] >= 0
+            if keys[a, 2]:
+                if hosts.get("key") == tuple(keys[a, :2]):
+                    yield from choose(hosts["ids"], hosts["tree"], percent, hosts["rows"], batch.iloc[a:b])
+            elif b - a > 1 or divided:
                 tree = RTree(np.frombuffer(b"".join(points[a:b]), "<u4").reshape(b - a, -1), sizes[a:b])
-                pairs += choose(ids[a:b], tree, percent, batch.iloc[a:b])
-        if pairs:
-            pairs = np.sort(np.array(pairs, np.int64), axis=1)
-            yield pd.DataFrame(np.unique(pairs, axis=0), columns=["a", "b"])
+                if divided:
+                    hosts.update(key=tuple(keys[a, :2]), ids=ids[a:b], tree=tree, rows=batch.iloc[a:b])
+                yield from choose(ids[a:b], tree, percent, batch.iloc[a:b])
+
+    def table(pairs):
+        pairs = np.sort(np.array(pairs, np.int64), axis=1)
+        return pd.DataFrame(np.unique(pairs, axis=0), columns=["a", "b"])
     return find
 
 
+def large_blocks(members: DataFrame) -> DataFrame:
+    """The blocks of more than ``MOST_SETS`` sets: into how many parts they go, and the last set id that leads in all."""
+    last = F.lit(-2.0 ** 63) + F.lit(2.0 ** 64 * LEADERS) / F.col("n")  # ids are spread evenly
+    return (members.groupBy("block").agg(F.count("*").alias("n")).where(F.col("n") > MOST_SETS)
+            .select("block", F.ceil(F.col("n") / MOST_SETS).cast("int").alias("parts"), last.alias("last_leader")))
+
+
+def dealt(rows: DataFrame, large: DataFrame, everywhere) -> DataFrame:
+    """Add ``part`` and ``guest`` to the sets of blocks: those of large blocks go to one part, or ``everywhere``.
+
+    The table of large blocks is small: a block in it has thousands of sets.
+    """
+    own = F.coalesce(F.pmod(F.xxhash64("set_id"), "parts").cast("int"), F.lit(-1))
+    return (rows.join(F.broadcast(large), "block", "left").withColumn("own", own)
+            .withColumn("part", F.explode(F.when(everywhere, F.sequence(F.lit(0), F.col("parts") - 1))
+                                          .otherwise(F.array("own"))))
+            .withColumn("guest", (F.col("part") != F.col("own")).cast("int")).drop(*large.drop("block").columns, "own"))
+
+
 def compare(percent: int):
     """Keep the pairs whose shingles are similar enough."""
     def check(batches):
@@ -235,10 +289,12 @@ def group_rows(texts: DataFrame, percent: int) -> DataFrame:
     members = sets.select(F.explode("blocks").alias("block"), "set_id", "n_shingles", "point")
 
     def pairs(rows: DataFrame, choose) -> DataFrame:
-        return written(rows.repartition("block").sortWithinPartitions("block")
+        return written(rows.repartition("block", "part").sortWithinPartitions("block", "part", "guest")
                        .mapInPandas(pairs_in_blocks(choose, percent), "a long, b long").distinct())
 
-    first = pairs(members, leading_pairs)
+    large = stored(large_blocks(members))
+    first = pairs(dealt(members, large, F.col("set_id") <= F.col("last_leader")).withColumn("guest", F.lit(0)),
+                  leading_pairs)
     active = first.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     hashes = written(texts.join(sets.join(active, "set_id").select("row", "set_id"), "row")
                      .select("set_id", F.pandas_udf(shingle_bytes, "hashes binary, point binary")("text").alias("s")).select("set_id", "s.*"))
@@ -249,7 +305,12 @@ def group_rows(texts: DataFrame, percent: int) -> DataFrame:
     waiting = (sets.select("set_id", "n_shingles", "blocks", F.explode("blocks").alias("block"))
                .join(named, "set_id"))
     unsettled = waiting.groupBy("block").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    second = pairs(waiting.join(unsettled.where("low < high").select("block"), "block")
+    homes = large.select("block", "parts", F.lit(None).cast("long").alias("home"))
+    if large.head(1):
+        homes = stored(waiting.join(F.broadcast(large), "block").groupBy("block", "parts", "component").count()
+                       .groupBy("block", "parts").agg(F.max_by("component", "count").alias("home")))
+    open_sets = waiting.join(unsettled.where("low < high").select("block"), "block")
+    second = pairs(dealt(open_sets, homes, F.col("component") != F.col("home"))
                    .join(hashes.select("set_id", "point"), "set_id"), open_pairs)
     names = components(links.union(linked(second, hashes, percent)))
     smallest = (chosen.join(names, "set_id").groupBy("component").agg(F.min("doc_id").alias("component_id"))
