@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordmouth.llm import (bpe, exact_duplicates, mixture, personal_data, quality_model, quality_rules,
-                           repeated_passages, shards, similar_documents, toxicity)
+                           repeated_passages, shards, similar_documents, similar_vectors, toxicity)
 from wordmouth.llm.texts import held_out
 from wordmouth.sources.tables import read_table
 
@@ -81,3 +81,9 @@ def similar_documents_grouped(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of all documents: three quarters of their 5-word shingles in common."""
     return similar_documents.group_similar(read_table(spark, folder, "documents"), 75).select(
         "doc_id", "n_shingles", "component_id")
+
+
+def similar_vectors_grouped(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate groups of all embeddings: the same label and a cosine of 0.93 or more."""
+    return similar_vectors.link_vectors(read_table(spark, folder, "embeddings"), 0.93).select(
+        "vec_id", "n_links", "component_id", (F.col("vec_id") == F.col("component_id")).alias("kept"))
