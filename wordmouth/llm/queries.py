@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordmouth.llm import (bpe, exact_duplicates, mixture, personal_data, quality_model, quality_rules,
-                           repeated_passages, shards, similar_documents, similar_vectors, toxicity)
+                           repeated_passages, shards, similar_documents, similar_vectors, tokenizer_alignment, toxicity)
 from wordmouth.llm.texts import held_out
 from wordmouth.sources.tables import read_table
 
@@ -87,3 +87,13 @@ def similar_vectors_grouped(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of all embeddings: the same label and a cosine of 0.93 or more."""
     return similar_vectors.link_vectors(read_table(spark, folder, "embeddings"), 0.93).select(
         "vec_id", "n_links", "component_id", (F.col("vec_id") == F.col("component_id")).alias("kept"))
+
+
+def tokenizers_aligned(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, how the tokens of the 50k byte-level and the 32k piece vocabulary line up."""
+    with open(bpe.tokenizer_file("piece_bpe_32k.model"), "rb") as file:
+        pair = tokenizer_alignment.TokenizerPair(bpe.Vocabulary.read(bpe.tokenizer_file("byte_bpe_50k.json")), file.read())
+    aligned = tokenizer_alignment.align_documents(read_table(spark, folder, "documents"), pair, digests=True)
+    return (tokenizer_alignment.score_documents(aligned, tokenizer_alignment.count_links(aligned, pair), pair)
+            .select("doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "n_best", "count_sum",
+                    F.col("groups").alias("groups_sha256")))
