@@ -64,7 +64,7 @@ def expected(texts: list) -> list:
             for n_a, n_b, groups, links in documents]
 
 
-@pytest.mark.parametrize("slice_chars", [4_000_000, 100])
+@pytest.mark.parametrize("slice_chars", [500_000, 100])
 def test_alignment(spark, monkeypatch, tokenizers, slice_chars):
     monkeypatch.setattr(tokenizer_alignment, "SLICE_CHARS", slice_chars)
     rng = random.Random(6)

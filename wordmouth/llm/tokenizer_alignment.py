@@ -22,7 +22,7 @@ from wordmouth.llm.bpe import Vocabulary
 from wordmouth.llm.texts import row_number, whole_text, written
 
 #: Characters of text that a worker lines up at a time, about.
-SLICE_CHARS = 4_000_000
+SLICE_CHARS = 500_000
 
 
 @dataclass
