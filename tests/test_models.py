@@ -98,15 +98,37 @@ def test_inference_matches_per_document_loop(spark):
         assert got[i].sum() == pytest.approx(1.0)
 
 
+def _encoded(df, vocab):
+    terms = df.sparkSession.createDataFrame(list(enumerate(vocab)), "term_id int, term string")
+    return training.encode_corpus(df, "toks", terms, ["doc"]).cache()
+
+
+def _matrices(fitted: lda.Fitted) -> list[np.ndarray]:
+    """The trained weights of each configuration as topics x terms."""
+    cells = fitted.weights.toPandas()
+    return [own.pivot(index="topic", columns="term_id", values="weight").to_numpy() for _, own in cells.groupby("cfg")]
+
+
+def _prior(spark, eta: np.ndarray):
+    return spark.createDataFrame([(t, w, float(x)) for t, row in enumerate(eta) for w, x in enumerate(row)],
+                                 "topic int, term_id int, eta double")
+
+
+def test_corpus_counts_known_terms(spark):
+    df = spark.createDataFrame([(2, ["b", "x", "b", "a"]), (1, ["x"]), (3, None)], "doc int, toks array<string>")
+    rows = _encoded(df, ["a", "b", "c"]).orderBy("ordinal").collect()
+    assert [(r.ordinal, r.ids, r.counts, r.toks) for r in rows] == [
+        (0, [], [], ["x"]), (1, [0, 1], [1.0, 2.0], ["b", "x", "b", "a"]), (2, [], [], None)]
+
+
 def test_training_recovers_planted_topics_and_bound_rises(spark):
     df, vocab = _planted(spark)
-    enc = training.encode_corpus(df, "toks", vocab, ["doc"]).cache()
-    eta = np.full((3, len(vocab)), 1 / 3)
-    cfg = lda.FitConfig(k=3, alpha=M.symmetric_alpha(3), eta=eta)
-    short = lda.fit(enc, len(vocab), [cfg], passes=1)[0]
-    res = lda.fit(enc, len(vocab), [cfg], passes=8)[0]
-    assert res["bound"] >= short["bound"] - 1e-6
-    lam = res["lam"]
+    enc = _encoded(df, vocab)
+    cfg = lda.FitConfig(k=3, alpha=M.symmetric_alpha(3), eta=1 / 3)
+    short = lda.fit(enc, len(vocab), [cfg], passes=1)
+    res = lda.fit(enc, len(vocab), [cfg], passes=8)
+    assert res.bounds[0] >= short.bounds[0] - 1e-6
+    lam = _matrices(res)[0]
     for t in range(3):
         top = set(np.argsort(-lam[t])[:8])
         assert top in [set(range(g * 8, g * 8 + 8)) for g in range(3)]
@@ -114,47 +136,75 @@ def test_training_recovers_planted_topics_and_bound_rises(spark):
 
 def test_strong_prior_fixes_topic_ids(spark):
     df, vocab = _planted(spark)
-    enc = training.encode_corpus(df, "toks", vocab, ["doc"]).cache()
     eta = np.full((3, len(vocab)), 0.001)
     for t, g in enumerate([2, 0, 1]):
         eta[t, g * 8:(g + 1) * 8] = 1000.0
-    cfg = lda.FitConfig(k=3, alpha=M.symmetric_alpha(3), eta=eta)
-    lam = lda.fit(enc, len(vocab), [cfg], passes=5)[0]["lam"]
+    cfg = lda.FitConfig(k=3, alpha=M.symmetric_alpha(3), prior=_prior(spark, eta))
+    lam = _matrices(lda.fit(_encoded(df, vocab), len(vocab), [cfg], passes=5))[0]
     for t, g in enumerate([2, 0, 1]):
         assert set(np.argsort(-lam[t])[:8]) == set(range(g * 8, g * 8 + 8))
 
 
 def test_training_does_not_depend_on_partitioning(spark):
     df, vocab = _planted(spark, n_docs=90)
-    cfg = lda.FitConfig(k=3, alpha=M.symmetric_alpha(3), eta=np.full((3, len(vocab)), 1 / 3))
-    a = lda.fit(training.encode_corpus(df.repartition(1), "toks", vocab, ["doc"]), len(vocab), [cfg], 3)[0]
-    b = lda.fit(training.encode_corpus(df.repartition(5), "toks", vocab, ["doc"]), len(vocab), [cfg], 3)[0]
-    assert np.allclose(a["lam"], b["lam"], rtol=1e-6)
-
-
-def test_grid_in_bounded_groups_equals_grid_together(spark, monkeypatch):
-    df, vocab = _planted(spark, n_docs=60)
-    enc = training.encode_corpus(df, "toks", vocab, ["doc"]).cache()
-    configs = [lda.FitConfig(k=k, alpha=M.symmetric_alpha(k), eta=np.full((k, len(vocab)), 1 / k)) for k in (2, 3, 4)]
-    together = lda.fit(enc, len(vocab), configs, 2)
-    assert lda.config_groups(configs, len(vocab)) == [[0, 1, 2]]
-    monkeypatch.setattr(lda, "MODEL_CELL_LIMIT", 5 * len(vocab))
-    assert lda.config_groups(configs, len(vocab)) == [[0, 1], [2]]
-    apart = lda.fit(enc, len(vocab), configs, 2)
-    for a, b in zip(together, apart):
-        assert np.allclose(a["lam"], b["lam"], rtol=1e-9) and np.isclose(a["bound"], b["bound"])
+    cfg = lda.FitConfig(k=3, alpha=M.symmetric_alpha(3), eta=1 / 3)
+    a = lda.fit(_encoded(df.repartition(1), vocab), len(vocab), [cfg], 3)
+    b = lda.fit(_encoded(df.repartition(5), vocab), len(vocab), [cfg], 3)
+    assert np.allclose(_matrices(a)[0], _matrices(b)[0], rtol=1e-6)
 
 
 def test_driver_and_shuffle_sums_train_the_same_models(spark, monkeypatch):
     df, vocab = _planted(spark, n_docs=60)
-    enc = training.encode_corpus(df.repartition(3), "toks", vocab, ["doc"]).cache()
-    configs = [lda.FitConfig(k=k, alpha=M.symmetric_alpha(k), eta=np.full((k, len(vocab)), 1 / k),
-                             limit=None if k == 3 else 40) for k in (2, 3)]
+    enc = _encoded(df.repartition(3), vocab)
+    configs = [lda.FitConfig(k=k, alpha=M.symmetric_alpha(k), eta=1 / k, limit=None if k == 3 else 40) for k in (2, 3)]
     direct = lda.fit(enc, len(vocab), configs, 3)
     monkeypatch.setattr(lda, "DIRECT_STATS_LIMIT", -1)
     shuffled = lda.fit(enc, len(vocab), configs, 3)
-    for a, b in zip(direct, shuffled):
-        assert np.allclose(a["lam"], b["lam"], rtol=1e-9) and np.isclose(a["bound"], b["bound"])
+    for a, b in zip(_matrices(direct), _matrices(shuffled)):
+        assert np.allclose(a, b, rtol=1e-9)
+    assert np.allclose(direct.bounds, shuffled.bounds)
+
+
+def test_models_too_large_to_broadcast_are_the_same(spark, monkeypatch):
+    df, vocab = _planted(spark, n_docs=60)
+    enc = _encoded(df, vocab)
+    eta = np.random.RandomState(2).uniform(0.01, 2, (2, len(vocab) - 4))
+    configs = [lda.FitConfig(k=k, alpha=M.symmetric_alpha(k), prior=_prior(spark, eta), limit=40 if k == 3 else None)
+               for k in (2, 3, 4)]
+    together = lda.fit(enc, len(vocab), configs, 2)
+    assert lda.config_groups(configs, len(vocab)) == [[0, 1, 2]]
+    monkeypatch.setattr(lda, "BROADCAST_CELLS", 2 * len(vocab))
+    monkeypatch.setattr(lda.topic_training, "GROUP_DOCS", 7)
+    assert lda.config_groups(configs, len(vocab)) == [[0], [1], [2]]
+    apart = lda.fit(enc, len(vocab), configs, 2)  # the last two as tables
+    for a, b in zip(_matrices(together), _matrices(apart)):
+        assert np.allclose(a, b, rtol=1e-9)
+    assert np.allclose(together.bounds, apart.bounds)
+    priors = [fitted.weights.select("cfg", "topic", "term_id", F.round("eta", 9)) for fitted in (together, apart)]
+    assert priors[0].exceptAll(priors[1]).isEmpty()
+    with pytest.raises(ValueError, match="more than 1 topics"):
+        lda.fit(enc, len(vocab), [lda.FitConfig(k=1, alpha=M.symmetric_alpha(1), prior=_prior(spark, eta))], 1)
+
+
+def test_inference_with_a_model_too_large_to_broadcast(spark, small, monkeypatch):
+    tm = spark.read.parquet(f"{small}/topic_model.parquet")
+    docs = spark.createDataFrame([(i % 7, ["batteri", "camera", "x"][:i % 4] * (i % 5)) for i in range(60)] + [(1, None)],
+                                 "id int, toks array<string>").repartition(3)
+
+    def inferred():
+        model = lda.load_model(tm, models.PRODUCTION)
+        rows = lda.infer_topics(docs, "toks", model, labels=True, length=True).collect()
+        bound = lda.likelihood_bound(training.encode_corpus(docs, "toks", models.model_vocabulary(tm, models.PRODUCTION),
+                                                            ["id", "toks"]), model)
+        return type(model), sorted(((r.id, r.toks, r.length, r.top_1, r.top_2, np.round(r.dist, 5).tolist()) for r in rows),
+                                   key=str), bound
+
+    broadcast = inferred()
+    monkeypatch.setattr(lda, "BROADCAST_CELLS", 10)
+    monkeypatch.setattr(lda.topic_training, "GROUP_DOCS", 7)
+    table = inferred()
+    assert (broadcast[0], table[0]) == (lda.TopicModel, lda.TopicTable)
+    assert broadcast[1] == table[1] and broadcast[2] == pytest.approx(table[2])
 
 
 def _brute_coherence(docs, topics, window=110, e=1e-12):

@@ -66,5 +66,7 @@ def test_monthly_retraining_saves_a_candidate_with_reports(spark, small):
     report = spark.read.option("header", True).csv(f"{out}/report/{version}")
     assert report.count() == saved.select("topic").distinct().count()
     # A month without topic-ready posts trains nothing.
-    with pytest.raises(ValueError, match="insufficient data"):
-        training.run_monthly_retraining(spark, small, tempfile.mkdtemp(prefix="monthly-"), "2030-01-15 00:00:00")
+    out = tempfile.mkdtemp(prefix="monthly-")
+    assert training.run_monthly_retraining(spark, small, out, "2030-01-15 00:00:00") == "insufficient data"
+    assert os.listdir(out) == []
+    assert training.retrain_monthly(spark, small, "2030-01-15 00:00:00").isEmpty()

@@ -1,9 +1,9 @@
 """Topic models on Spark: stored models, distributed inference and training.
 
-A model is a table ``(version, topic, term_id, term, weight, eta)``.  For
-inference and training its topic-word matrix lives on the driver and is
-broadcast to the executors, as MLlib does with its local LDA models; its size
-(topics x terms) is checked first.  Documents never leave the executors:
+A model is a table ``(version, topic, term_id, term, weight, eta)``.  A
+topic-word matrix of up to ``BROADCAST_CELLS`` cells is broadcast to the executors,
+as MLlib does with its local LDA models; a larger one is trained as a table
+(see :mod:`wordmouth.operators.topic_training`).  Documents never leave the executors:
 
 * inference runs the E-step with ``mapInPandas`` over Arrow batches of rows,
   encoding tokens through the broadcast vocabulary, so rows keep their own
@@ -27,9 +27,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wordmouth.operators import lda_math as M
+from wordmouth.operators import topic_training
+from wordmouth.operators.vocabulary import bag_of_words
+from wordmouth.session import work_dir
 
-# Largest topic-word matrix (cells) kept on the driver and broadcast.
-MODEL_CELL_LIMIT = 50_000_000
+# Largest topic-word matrices (cells of all that train together) that are broadcast.
+BROADCAST_CELLS = 5_000_000
 DEFAULT_ETA = 0.001
 MAX_ITER = 50
 TOL = 1e-3
@@ -70,27 +73,40 @@ def model_rows(topic_model: DataFrame, version: str) -> DataFrame:
         F.first("term").alias("term"), F.first("weight").alias("weight"), F.first("eta").alias("eta"))
 
 
-def load_model(topic_model: DataFrame, version: str) -> TopicModel:
-    """Bring one stored version to the driver as arrays (size-checked)."""
+@dataclass
+class TopicTable:
+    """A topic-word model too large to broadcast: (term_id, term, weights, eta), an array entry for each topic."""
+    table: DataFrame
+    k: int
+    n_terms: int
+    version: str | None = None
+
+    def doc_alpha(self) -> np.ndarray:
+        return M.symmetric_alpha(self.k)
+
+
+def load_model(topic_model: DataFrame, version: str) -> TopicModel | TopicTable:
+    """One stored version: as arrays up to ``BROADCAST_CELLS`` cells, else as a table."""
     rows = model_rows(topic_model, version)
-    shape = rows.agg(F.max("topic").alias("k"), F.max("term_id").alias("v"), F.count(F.lit(1)).alias("n")).first()
-    if shape["n"] == 0:
+    shape = rows.agg(F.max("topic").alias("k"), F.max("term_id").alias("v"), F.count("weight").alias("n")).first()
+    if shape["k"] is None:
         raise ValueError(f"no stored model version {version!r}")
     k, v = shape["k"] + 1, shape["v"] + 1
-    if k * v > MODEL_CELL_LIMIT:
-        raise ValueError(f"model {version} has {k}x{v} cells, over the limit of {MODEL_CELL_LIMIT}")
+    if shape["n"] != k * v:
+        raise ValueError(f"model {version} lacks cells")
+    if k * v > BROADCAST_CELLS:
+        cells = F.array_sort(F.collect_list(F.struct("topic", "weight", F.coalesce("eta", F.lit(DEFAULT_ETA)).alias("eta"))))
+        by_term = rows.groupBy("term_id").agg(F.first("term").alias("term"), cells.alias("cells"))
+        return TopicTable(by_term.select(F.col("term_id").cast("long"), "term", F.col("cells.weight").alias("weights"),
+                                         F.col("cells.eta").alias("eta")), k, v, version)
     pdf = rows.toPandas()
-    lam = np.full((k, v), np.nan)
-    lam[pdf["topic"].to_numpy(), pdf["term_id"].to_numpy()] = pdf["weight"].to_numpy(dtype=float)
-    eta = np.full((k, v), DEFAULT_ETA)
-    has_eta = pdf["eta"].notna().to_numpy()
-    eta[pdf["topic"].to_numpy()[has_eta], pdf["term_id"].to_numpy()[has_eta]] = pdf["eta"].to_numpy()[has_eta]
+    lam, eta = np.empty((k, v)), np.empty((k, v))
+    lam[pdf["topic"], pdf["term_id"]] = pdf["weight"]
+    eta[pdf["topic"], pdf["term_id"]] = pdf["eta"].astype(float).fillna(DEFAULT_ETA)
     vocab = [""] * v
     terms = pdf.drop_duplicates("term_id")
     for tid, term in zip(terms["term_id"], terms["term"]):
         vocab[int(tid)] = term
-    if np.isnan(lam).any():
-        raise ValueError(f"model {version} lacks cells")
     return TopicModel(lam=lam, vocab=vocab, eta=eta, version=version)
 
 
@@ -105,7 +121,39 @@ def _encode(tokens, index: dict) -> tuple[np.ndarray, np.ndarray]:
     return uniq, counts.astype(float)
 
 
-def infer_topics(df: DataFrame, tokens: str, model: TopicModel, labels: bool = False,
+def _described(gamma: np.ndarray, lengths: list[int], tops: list[str], threshold: float) -> pd.DataFrame:
+    """Topic distribution, known tokens and leading topics of documents, from their topic weights."""
+    d = gamma / gamma.sum(axis=1, keepdims=True) if len(gamma) else gamma
+    out = pd.DataFrame({"dist": list(d), "length": np.array(lengths, dtype=np.int64)})
+    top = M.top_labels(d, len(tops), threshold) if tops else None
+    for i, name in enumerate(tops):
+        out[name] = pd.array(np.where(top[:, i] >= 0, top[:, i], None) if len(gamma) else [], dtype="Int32")
+    return out
+
+
+def _infer_from_table(df: DataFrame, tokens: str, model: TopicTable, tops: list[str], threshold: float,
+                      wanted: list[str], schema: str) -> DataFrame:
+    """``infer_topics`` with each group of rows joined to the weights of its own terms."""
+    work_dir(df.sparkSession)
+    rows = df.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("own"),
+                     F.col(tokens).alias("tokens")).checkpoint()
+    bags = bag_of_words(rows, "row", "tokens", model.table).select(
+        "row", (F.col("row") / topic_training.GROUP_DOCS).cast("long").alias("group"),
+        F.col("bow.term_id").cast("array<long>").alias("ids"), F.col("bow.n").cast("array<double>").alias("counts")).checkpoint()
+    used = bags.select("group", F.explode("ids").alias("term_id")).distinct()
+    totals, alpha = topic_training.topic_sums(model.table, "weights", model.k), model.doc_alpha()
+
+    def work(docs: pd.DataFrame, terms: pd.DataFrame) -> pd.DataFrame:
+        batch, beta, _ = topic_training.group_batch(docs, terms, totals)
+        gamma = M.e_step(batch, beta, alpha, INFER_ITER, INFER_TOL)[0]
+        return _described(gamma, [int(sum(n)) for n in docs["counts"]], tops, threshold).assign(row=docs["row"].to_numpy())
+
+    found = topic_training.with_term_weights(bags, used, model.table, work, f"row long, {schema}")
+    return rows.join(found.select("row", F.struct(*found.columns[1:]).alias("found")), "row").select(
+        *[F.col("own")[name].alias(name) for name in df.columns], *[F.col("found")[name].alias(name) for name in wanted])
+
+
+def infer_topics(df: DataFrame, tokens: str, model: TopicModel | TopicTable, labels: bool = False,
                  places: int = 3, threshold: float = 0.1, dist: bool = True,
                  length: bool = False) -> DataFrame:
     """Add the topic distribution of each row's tokens (``dist``) and/or labels.
@@ -115,25 +163,23 @@ def infer_topics(df: DataFrame, tokens: str, model: TopicModel, labels: bool = F
     hold the likeliest topics with probability at least ``threshold`` (ties to
     the lower id), null where there is none.
     """
+    tops = [f"top_{i + 1}" for i in range(places)] if labels else []
+    wanted = (["dist"] if dist else []) + (["length"] if length else []) + tops
+    schema = ", ".join(["dist array<double>", "length long", *(f"{name} int" for name in tops)])
+    if isinstance(model, TopicTable):
+        return _infer_from_table(df, tokens, model, tops, threshold, wanted, schema)
     sc = df.sparkSession.sparkContext
     b_beta = sc.broadcast(model.exp_elog_beta())
     b_index = sc.broadcast({t: i for i, t in enumerate(model.vocab)})
     alpha = model.doc_alpha()
-    tops = [f"top_{i + 1}" for i in range(places)] if labels else []
-    wanted = (["dist"] if dist else []) + (["length"] if length else []) + tops
 
     # Only the tokens pass through Python; all other columns stay as they are.
-    @F.pandas_udf(", ".join(["dist array<double>", "length long", *(f"{name} int" for name in tops)]))
+    @F.pandas_udf(schema)
     def infer(lists: pd.Series) -> pd.DataFrame:
         enc = [_encode(t, b_index.value) for t in lists]
         gamma, _, _, _ = M.e_step(M.Batch([e[0] for e in enc], [e[1] for e in enc]), b_beta.value, alpha,
                                   INFER_ITER, INFER_TOL)
-        d = gamma / gamma.sum(axis=1, keepdims=True) if len(enc) else gamma
-        out = pd.DataFrame({"dist": list(d), "length": np.array([int(e[1].sum()) for e in enc], dtype=np.int64)})
-        top = M.top_labels(d, places, threshold) if tops else None
-        for i, name in enumerate(tops):
-            out[name] = pd.array(np.where(top[:, i] >= 0, top[:, i], None) if len(enc) else [], dtype="Int32")
-        return out
+        return _described(gamma, [int(e[1].sum()) for e in enc], tops, threshold)
 
     inferred = df.withColumn("_topics", infer.asNondeterministic()(tokens))
     return inferred.select(*df.columns, *[F.col(f"_topics.{name}").alias(name) for name in wanted])
@@ -141,10 +187,15 @@ def infer_topics(df: DataFrame, tokens: str, model: TopicModel, labels: bool = F
 
 @dataclass
 class FitConfig:
-    """One model to train: topic count, document prior, word prior, training share."""
+    """One model to train: topic count, document prior, word prior, training share.
+
+    The word prior is ``eta`` for every topic and term but those in ``prior``,
+    a table of (topic, term_id, eta) that several configurations may share.
+    """
     k: int
     alpha: np.ndarray
-    eta: np.ndarray          # topics x terms
+    eta: float = DEFAULT_ETA
+    prior: DataFrame | None = None
     limit: int | None = None  # train on documents with ordinal < limit (None: all)
     name: str = ""
 
@@ -283,56 +334,83 @@ def _pass_by_shuffle(corpus: DataFrame, configs: list[FitConfig], lams: list[np.
     return pdf, kmax
 
 
-def config_groups(configs: list[FitConfig], n_terms: int, limit: int | None = None) -> list[list[int]]:
-    """Indices of ``configs`` in groups whose topic-word matrices together stay within ``limit`` cells.
+def config_groups(configs: list[FitConfig], n_terms: int) -> list[list[int]]:
+    """Indices of ``configs`` in groups whose matrices together have up to ``BROADCAST_CELLS`` cells.
 
-    A group's matrices are broadcast together in each pass and its statistics
-    come back to the driver together, so the bound holds for the group, not
-    just for each model.
+    A larger configuration is a group of its own.
     """
-    limit = MODEL_CELL_LIMIT if limit is None else limit
-    groups, current, cells = [], [], 0
+    groups, cells = [], 0
     for i, c in enumerate(configs):
         size = c.k * n_terms
-        if size > limit:
-            raise ValueError(f"a {c.k}x{n_terms} model is over the limit of {limit} cells")
-        if current and cells + size > limit:
-            groups.append(current)
-            current, cells = [], 0
-        current.append(i)
+        if not groups or cells + size > BROADCAST_CELLS:
+            groups.append([])
+            cells = 0
+        groups[-1].append(i)
         cells += size
-    if current:
-        groups.append(current)
     return groups
 
 
+@dataclass
+class Fitted:
+    """Trained models: (cfg, topic, term_id, weight, eta) with ``cfg`` the place of the
+    configuration, and the per-word bound of each on its training documents."""
+    weights: DataFrame
+    bounds: list[float | None]
+
+
 def fit(corpus: DataFrame, n_terms: int, configs: list[FitConfig], passes: int, seed: int = 5,
-        with_bound: bool = True) -> list[dict]:
+        with_bound: bool = True) -> Fitted:
     """Train every configuration with full-batch variational Bayes.
 
     ``corpus`` has ``ordinal`` (document position), ``ids`` and ``counts``
-    (its bag of words); it should be cached by the caller.  Returns, per
-    configuration, ``lam`` (topics x terms) and the per-word bound of the
-    final model on its training documents.  Configurations train together,
-    one E-step per pass for all of them, in groups of bounded total size.
+    (its bag of words); it should be cached by the caller.  Configurations whose
+    matrices are small enough train together, one E-step per pass for all of them;
+    a larger one trains alone with its weights in a table partitioned by term.  The
+    models are the same either way.
     """
-    results = [dict() for _ in configs]
+    tables, bounds = [], []
     for group in config_groups(configs, n_terms):
-        for i, res in zip(group, _fit_group(corpus, n_terms, [configs[i] for i in group], passes, seed,
-                                            with_bound)):
-            results[i] = res
-    return results
+        first = configs[group[0]]
+        if first.k * n_terms > BROADCAST_CELLS:
+            own = corpus if first.limit is None else corpus.where(F.col("ordinal") < first.limit)
+            if first.prior is not None and not first.prior.where(F.col("topic") >= first.k).isEmpty():
+                raise ValueError(f"the prior has more than {first.k} topics")
+            weights, bound = topic_training.train(own, n_terms, first.k, first.alpha, first.eta, first.prior, passes,
+                                                  seed, with_bound)
+            tables.append(weights.select(F.lit(group[0]).alias("cfg"), "*"))
+            bounds.append(bound)
+        else:
+            table, own_bounds = _fit_group(corpus, n_terms, [configs[i] for i in group], passes, seed, with_bound)
+            tables.append(table.withColumn("cfg", F.col("cfg") + group[0]))
+            bounds += own_bounds
+    weights = tables[0]
+    for table in tables[1:]:
+        weights = weights.unionByName(table)
+    return Fitted(weights, bounds)
+
+
+def prior_matrices(configs: list[FitConfig], n_terms: int) -> list[np.ndarray]:
+    """The word prior of each configuration as topics x terms."""
+    found: dict[int, pd.DataFrame] = {}
+    matrices = []
+    for c in configs:
+        eta = np.full((c.k, n_terms), float(c.eta))
+        if c.prior is not None:
+            if id(c.prior) not in found:
+                found[id(c.prior)] = c.prior.select("topic", "term_id", "eta").toPandas()
+            cells = found[id(c.prior)]
+            if len(cells) and cells["topic"].max() >= c.k:
+                raise ValueError(f"the prior has more than {c.k} topics")
+            eta[cells["topic"].to_numpy(dtype=int), cells["term_id"].to_numpy(dtype=int)] = cells["eta"].to_numpy(dtype=float)
+        matrices.append(eta)
+    return matrices
 
 
 def _fit_group(corpus: DataFrame, n_terms: int, configs: list[FitConfig], passes: int, seed: int,
-               with_bound: bool) -> list[dict]:
-    lams = []
-    for c in configs:
-        rng = np.random.RandomState(seed)
-        lams.append(rng.gamma(100.0, 1.0 / 100.0, (c.k, n_terms)))
-    results = [dict() for _ in configs]
-    for p in range(passes):
-        last = p == passes - 1
+               with_bound: bool) -> tuple[DataFrame, list[float | None]]:
+    etas = prior_matrices(configs, n_terms)
+    lams = [topic_training.starting_weights(np.arange(n_terms), c.k, seed).T for c in configs]
+    for _ in range(passes):
         pdf, kmax = _pass(corpus, configs, lams, with_bound=False)
         for ci, c in enumerate(configs):
             sstats = np.zeros((c.k, n_terms))
@@ -340,26 +418,32 @@ def _fit_group(corpus: DataFrame, n_terms: int, configs: list[FitConfig], passes
             if len(sel):
                 vals = sel[[f"v{i}" for i in range(c.k)]].to_numpy().T
                 sstats[:, sel["term_id"].to_numpy()] = vals
-            lams[ci] = c.eta + sstats
-        if last and with_bound:
-            pdf, _ = _pass(corpus, configs, lams, with_bound=True)
-            for ci, c in enumerate(configs):
-                sel = pdf[(pdf["cfg"] == ci) & (pdf["term_id"] < 0)]
-                doc_part = float(sel["bound"].sum()) if len(sel) else 0.0
-                words = float(sel["words"].sum()) if len(sel) else 0.0
-                total = doc_part + M.topic_bound(lams[ci], c.eta)
-                results[ci]["bound"] = total / words if words else float("nan")
-    for ci in range(len(configs)):
-        results[ci]["lam"] = lams[ci]
-    return results
-
-
-def likelihood_bound(corpus: DataFrame, model: TopicModel) -> float:
+            lams[ci] = etas[ci] + sstats
+    bounds: list[float | None] = [None] * len(configs)
+    if with_bound:
+        pdf, _ = _pass(corpus, configs, lams, with_bound=True)
+        for ci in range(len(configs)):
+            sel = pdf[(pdf["cfg"] == ci) & (pdf["term_id"] < 0)]
+            words = float(sel["words"].sum())
+            bounds[ci] = (float(sel["bound"].sum()) + M.topic_bound(lams[ci], etas[ci])) / words if words else float("nan")
+    cells = pd.concat([pd.DataFrame({
+        "cfg": np.int32(ci), "topic": np.repeat(np.arange(c.k, dtype=np.int32), n_terms),
+        "term_id": np.tile(np.arange(n_terms, dtype=np.int32), c.k), "weight": lams[ci].ravel(), "eta": etas[ci].ravel()})
+        for ci, c in enumerate(configs)])
+    return corpus.sparkSession.createDataFrame(cells, "cfg int, topic int, term_id int, weight double, eta double"), bounds
+
+
+def likelihood_bound(corpus: DataFrame, model: TopicModel | TopicTable) -> float:
     """Per-word variational bound of a fixed model on the given documents."""
-    cfg = FitConfig(k=model.k, alpha=model.doc_alpha(), eta=model.eta if model.eta is not None
-                    else np.full(model.lam.shape, DEFAULT_ETA))
+    if isinstance(model, TopicTable):
+        work_dir(corpus.sparkSession)
+        docs = corpus.select((F.col("ordinal") / topic_training.GROUP_DOCS).cast("long").alias("group"), "ids", "counts")
+        used = docs.select("group", F.explode("ids").alias("term_id")).distinct()
+        return topic_training.per_word_bound(docs, used, model.table, model.k, model.doc_alpha())
+    cfg = FitConfig(k=model.k, alpha=model.doc_alpha())
+    eta = model.eta if model.eta is not None else np.full(model.lam.shape, DEFAULT_ETA)
     pdf, _ = _pass(corpus, [cfg], [model.lam], with_bound=True)
     sel = pdf[pdf["term_id"] < 0]
     words = float(sel["words"].sum())
-    total = float(sel["bound"].sum()) + M.topic_bound(model.lam, cfg.eta)
+    total = float(sel["bound"].sum()) + M.topic_bound(model.lam, eta)
     return total / words if words else float("nan")

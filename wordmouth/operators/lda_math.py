@@ -156,13 +156,16 @@ def doc_bound(batch: Batch, gamma: np.ndarray, phinorm: np.ndarray, alpha: np.nd
     return score
 
 
+def cell_bound(weights: np.ndarray, eta: np.ndarray, totals: np.ndarray) -> float:
+    """What terms x topics add to the bound, given each topic's total weight."""
+    elog_beta = digamma(weights) - digamma(totals)
+    return float(np.sum((eta - weights) * elog_beta + gammaln(weights) - gammaln(eta)))
+
+
 def topic_bound(lam: np.ndarray, eta: np.ndarray) -> float:
     """Topic-word part of the variational bound."""
-    elog_beta = dirichlet_expectation(lam)
-    score = float(np.sum((eta - lam) * elog_beta))
-    score += float(np.sum(gammaln(lam) - gammaln(eta)))
-    score += float(np.sum(gammaln(eta.sum(axis=1)) - gammaln(lam.sum(axis=1))))
-    return score
+    totals = lam.sum(axis=1)
+    return cell_bound(lam.T, eta.T, totals) + float(np.sum(gammaln(eta.sum(axis=1)) - gammaln(totals)))
 
 
 def top_labels(dist: np.ndarray, places: int = 3, threshold: float = 0.1) -> np.ndarray:

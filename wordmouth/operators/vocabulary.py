@@ -43,8 +43,8 @@ def extend_vocabulary(old: DataFrame, docs: DataFrame, tokens: str, order: list[
     return both.withColumns({"old_size": F.lit(old_size).cast("int"), "new_size": F.lit(new_size).cast("int")})
 
 
-def bag_of_words(docs: DataFrame, key: str, tokens: str, vocab: DataFrame) -> DataFrame:
-    """(key, bow, length): counts of each known term, sorted by term_id; empty when none.
+def bag_of_words(docs: DataFrame, key: str, tokens: str, vocab: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """(key, keep..., bow, length): counts of each known term, sorted by term_id; empty when none.
 
     Tokens are joined to the vocabulary and counted per (document, term), then
     gathered per document; documents without known terms come back through a
@@ -57,8 +57,8 @@ def bag_of_words(docs: DataFrame, key: str, tokens: str, vocab: DataFrame) -> Da
         F.array_sort(F.collect_list(F.struct(F.col("term_id").cast("int").alias("term_id"), "n"))).alias("bow"),
         F.sum("n").alias("length"))
     empty = F.array().cast("array<struct<term_id:int,n:bigint>>")
-    out = docs.select(key).join(per_doc, key, "left")
-    return out.select(key, F.coalesce(F.col("bow"), empty).alias("bow"),
+    out = docs.select(key, *keep).join(per_doc, key, "left")
+    return out.select(key, *keep, F.coalesce(F.col("bow"), empty).alias("bow"),
                       F.coalesce(F.col("length"), F.lit(0)).cast("bigint").alias("length"))
 
 

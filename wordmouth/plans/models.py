@@ -402,18 +402,15 @@ def write_report(report_df: DataFrame, path: str) -> None:
 
 # ---- bound and promotion ----------------------------------------------------
 
-def encoded_corpus(docs: DataFrame, tokens: str, vocab_terms: list[str], order: list[str]) -> DataFrame:
-    """(ordinal, ids, counts) of each document against a fixed vocabulary."""
-    from wordmouth.plans.training import encode_corpus
-    return encode_corpus(docs, tokens, vocab_terms, order)
-
-
 def likelihood_bound(spark: SparkSession, folder: str, version: str = PRODUCTION,
                      as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Per-word variational bound of a stored model on the monthly documents, and its perplexity."""
-    model = lda.load_model(read_table(spark, folder, "topic_model"), version)
-    docs = _monthly_posts(spark, folder, as_of)
-    corpus = encoded_corpus(docs, "processed_tokens", model.vocab, DOC_ORDER).persist(StorageLevel.MEMORY_AND_DISK)
+    from wordmouth.plans.training import encode_corpus
+
+    tm = read_table(spark, folder, "topic_model")
+    model = lda.load_model(tm, version)
+    corpus = encode_corpus(_monthly_posts(spark, folder, as_of), "processed_tokens", model_vocabulary(tm, version),
+                           DOC_ORDER).persist(StorageLevel.MEMORY_AND_DISK)
     bound = lda.likelihood_bound(corpus, model)
     rows = [(version, model.k, model.n_terms, float(bound), float(np.exp(-bound)))]
     return spark.createDataFrame(rows, "version string, topics int, terms int, per_word_bound double, "
