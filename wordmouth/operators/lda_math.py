@@ -112,18 +112,29 @@ def e_step(batch: Batch, exp_elog_beta: np.ndarray, alpha: np.ndarray,
     beta_cols = exp_elog_beta[:, batch.ids].T if len(batch.ids) else np.zeros((0, k))
     totals = batch.segment_sum(batch.counts[:, None])[:, 0] if batch.n_docs else np.zeros(0)
     gamma = alpha[None, :] + (totals / k)[:, None]
-    active = batch.lengths > 0
     exp_theta = np.exp(dirichlet_expectation(gamma)) if batch.n_docs else np.zeros((0, k))
+    # Documents that stand still leave the arrays, a fifth of them at a time.
+    rows = np.flatnonzero(batch.lengths > 0)
+    doc = np.repeat(np.arange(len(rows)), batch.lengths[rows])
+    cols, counts, starts = beta_cols, batch.counts, batch.starts
+    g, theta, active = gamma[rows], exp_theta[rows], np.ones(len(rows), bool)
     for _ in range(max_iter):
         if not active.any():
             break
-        phinorm = np.einsum("ij,ij->i", exp_theta[batch.doc], beta_cols) + EPS
-        s = batch.segment_sum((batch.counts / phinorm)[:, None] * beta_cols)
-        new = alpha[None, :] + exp_theta * s
-        change = np.abs(new - gamma).mean(axis=1)
-        gamma = np.where(active[:, None], new, gamma)
-        exp_theta = np.exp(dirichlet_expectation(gamma))
-        active = active & (change >= tol)
+        if active.mean() < 0.8:
+            gamma[rows], exp_theta[rows] = g, theta
+            entries, place = active[doc], np.cumsum(active) - 1
+            rows, g, theta = rows[active], g[active], theta[active]
+            doc, cols, counts = place[doc[entries]], cols[entries], counts[entries]
+            starts = np.flatnonzero(np.diff(doc, prepend=-1))
+            active = np.ones(len(rows), bool)
+        phinorm = np.einsum("ij,ij->i", theta[doc], cols) + EPS
+        new = alpha[None, :] + theta * np.add.reduceat((counts / phinorm)[:, None] * cols, starts, axis=0)
+        change = np.abs(new - g).mean(axis=1)
+        g[active] = new[active]
+        theta[active] = np.exp(dirichlet_expectation(g[active]))
+        active &= change >= tol
+    gamma[rows], exp_theta[rows] = g, theta
     phinorm = np.einsum("ij,ij->i", exp_theta[batch.doc], beta_cols) + EPS
     return gamma, exp_theta, phinorm, beta_cols
 
