@@ -104,3 +104,17 @@ SERVING = T.StructType([
     T.StructField("is_reply", T.BooleanType()),
     T.StructField("reply_to_id", T.StringType()),
 ])
+
+
+def _columns(**types: T.DataType) -> T.StructType:
+    return T.StructType([T.StructField(name, kind) for name, kind in types.items()])
+
+
+_TEXT = T.StringType()
+
+#: The tables that model training starts from, as exported to CSV.
+REVIEWS = _columns(asin=_TEXT, name=_TEXT, date=_TEXT, verified=_TEXT, rating=T.IntegerType(), title=_TEXT, body=_TEXT,
+                   helpful_votes=T.IntegerType())
+PRODUCTS = _columns(asin=_TEXT, brand=_TEXT, title=_TEXT, category=_TEXT, price=T.DoubleType(), avg_rating=T.DoubleType())
+PRE_EVENT_POSTS = _columns(tweet_id=_TEXT, user_id=_TEXT, text=_TEXT)
+POST_EVENT_POSTS = _columns(row_index=T.LongType(), tweet_id=_TEXT, user_id=_TEXT, tweet_text=_TEXT)

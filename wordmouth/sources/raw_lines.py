@@ -44,9 +44,3 @@ def render_lines(posts: DataFrame) -> DataFrame:
     line = F.concat(F.concat_ws("\t", *fields), F.lit("\t"))
     keep = [c for c in posts.columns if c not in RAW_FIELDS]
     return posts.select(*keep, line.alias("line"))
-
-
-def write_lines(lines: DataFrame, path: str, ts: str = "arrival_ts") -> None:
-    """Write lines as text files partitioned by arrival date and hour."""
-    (lines.select("line", F.to_date(ts).alias("arrival_date"), F.hour(ts).alias("arrival_hour"))
-     .write.mode("overwrite").partitionBy("arrival_date", "arrival_hour").text(path))
