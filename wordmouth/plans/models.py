@@ -197,13 +197,13 @@ def normalised(topic_model: DataFrame, version: str) -> DataFrame:
     return rows.select("topic", "term_id", "term", p.alias("p"))
 
 
-def topic_distance(spark: SparkSession, folder: str, version: str = PRODUCTION) -> DataFrame:
+def topic_distances(topic_model: DataFrame, version: str) -> DataFrame:
     """Jensen-Shannon divergence of every pair of topics (natural logs).
 
     A self-join on term_id pairs the topics of each term (at most topics^2
     rows per term); the divergence is then a sum per topic pair.
     """
-    p = normalised(read_table(spark, folder, "topic_model"), version)
+    p = normalised(topic_model, version)
     a = p.select(F.col("topic").alias("topic_a"), "term_id", F.col("p").alias("pa"))
     b = p.select(F.col("topic").alias("topic_b"), "term_id", F.col("p").alias("pb"))
     pairs = a.join(b, "term_id").where(F.col("topic_a") < F.col("topic_b"))
@@ -216,6 +216,10 @@ def topic_distance(spark: SparkSession, folder: str, version: str = PRODUCTION)
         (0.5 * F.sum(kl_term(F.col("pa"))) + 0.5 * F.sum(kl_term(F.col("pb")))).alias("jsd"))
 
 
+def topic_distance(spark: SparkSession, folder: str, version: str = PRODUCTION) -> DataFrame:
+    return topic_distances(read_table(spark, folder, "topic_model"), version)
+
+
 def matched_topics(topic_model: DataFrame, base: str, other: str) -> DataFrame:
     """(other_topic, base_topic, overlap): each topic of ``other`` with its closest topic of ``base``.
 
@@ -282,8 +286,8 @@ def topic_shares(docs: DataFrame) -> DataFrame:
     """Share of all known tokens per topic: sum length * dist / sum length."""
     topics = docs.select("length", F.posexplode("dist").alias("topic", "p"))
     per = topics.groupBy("topic").agg(F.sum(F.col("length") * F.col("p")).alias("_w"))
-    total = docs.agg(F.sum("length")).first()[0] or 0
-    return per.select(F.col("topic").cast("int"), F.try_divide(F.col("_w"), F.lit(float(total))).alias("share"))
+    # A document's probabilities add up to one, so the topics' sums add up to all tokens.
+    return per.select(F.col("topic").cast("int"), F.try_divide("_w", F.sum("_w").over(Window.partitionBy())).alias("share"))
 
 
 def topic_prevalence(spark: SparkSession, folder: str, version: str = PRODUCTION,
@@ -291,11 +295,10 @@ def topic_prevalence(spark: SparkSession, folder: str, version: str = PRODUCTION
     return topic_shares(doc_topics(spark, folder, version, as_of))
 
 
-def term_relevance(spark: SparkSession, folder: str, version: str = PRODUCTION,
-                   as_of: str = DEFAULT_AS_OF, weight: float = 0.6) -> DataFrame:
-    """Relevance of every term in every topic, with each term's saliency."""
-    pwt = normalised(read_table(spark, folder, "topic_model"), version)
-    pt = F.broadcast(topic_shares(doc_topics(spark, folder, version, as_of)).withColumnRenamed("share", "pt"))
+def relevance(topic_model: DataFrame, version: str, shares: DataFrame, weight: float = 0.6) -> DataFrame:
+    """Relevance of every term in every topic, with each term's saliency; ``shares`` are the topics' shares."""
+    pwt = normalised(topic_model, version)
+    pt = F.broadcast(shares.withColumnRenamed("share", "pt").persist())  # a row for each topic, used three times
     cells = pwt.join(pt, "topic")
     pw = cells.groupBy("term_id").agg(F.sum(F.col("p") * F.col("pt")).alias("pw"))
     cells = cells.join(pw, "term_id")
@@ -308,6 +311,12 @@ def term_relevance(spark: SparkSession, folder: str, version: str = PRODUCTION,
     return scored.withColumn("rank", rank).select("topic", "term_id", "term", "relevance", "saliency", "rank")
 
 
+def term_relevance(spark: SparkSession, folder: str, version: str = PRODUCTION,
+                   as_of: str = DEFAULT_AS_OF, weight: float = 0.6) -> DataFrame:
+    return relevance(read_table(spark, folder, "topic_model"), version, topic_prevalence(spark, folder, version, as_of),
+                     weight)
+
+
 def topic_top_documents(spark: SparkSession, folder: str, n: int = 19, version: str = PRODUCTION,
                         as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Per topic, the ``n`` monthly posts with the highest probability of it."""
