@@ -115,6 +115,39 @@ def test_mixture_meets_targets(spark, rows):
         assert abs((g["size"] * g["times"]).sum() - g["target"].iloc[0]) <= g["size"].max()
 
 
+def shared_out(sizes: dict, weights: list, share: float, most: float) -> dict:
+    """The words of each source, given out by weight among those that can still take some."""
+    weight = {s: weights[i % len(weights)] for i, s in enumerate(sorted(sizes, key=lambda s: (s is None, s or "")))}
+    taken, full, left = dict.fromkeys(sizes, 0.0), set(), share * sum(sizes.values())
+    while len(full) < len(sizes):
+        rate = (left - sum(taken[s] for s in full)) / sum(weight[s] for s in sizes if s not in full)
+        over = {s for s in sizes if s not in full and rate * weight[s] > most * sizes[s] + 1e-9}
+        taken.update({s: most * sizes[s] if s in over else rate * weight[s] for s in sizes if s not in full})
+        if not over:
+            break
+        full |= over
+    return taken
+
+
+@pytest.mark.parametrize("sizes", [
+    {"a": 500, "b": 200}, {"a": 50, "b": 20, "c": 10, "d": 50, "e": 20}, {"a": 5, "b": 90, "ä": 7, None: 40},
+    {"a": 3, "b": 0}, {"a": 30, "b": 200, "c": 100, "d": 300}])
+def test_mixture_targets_match_brute_force(spark, monkeypatch, sizes):
+    docs = [(i, "w " * 5, s) for i, s in enumerate(s for s, n in sizes.items() for _ in range(n // 5))]
+    docs += [(10_000 + i, "w " * (n % 5), s) for i, (s, n) in enumerate(sizes.items())]
+    want = shared_out(sizes, [5.0, 2.0, 1.0], 1.5, 2.0)
+    taken = {}
+    for most_sources in (100_000, 1):  # broadcast, or dealt out in shares
+        monkeypatch.setattr(mixture, "MOST_SOURCES", most_sources)
+        got = mixture.mix_sources(table(spark, docs), [5.0, 2.0, 1.0]).toPandas().set_index("doc_id")
+        source = {i: s for i, _, s in docs}
+        for s, n in sizes.items():
+            own = got[[source[i] == s for i in got.index]]
+            assert own["target"].iloc[0] == pytest.approx(want[s]) and own["source_size"].iloc[0] == n
+            assert abs((own["size"] * own["times"]).sum() - want[s]) <= 5 and own["times"].max() <= 2
+        assert taken.setdefault("times", got["times"].to_dict()) == got["times"].to_dict()
+
+
 def test_repeated_passages(spark, rows, tmp_path):
     seen: set = set()
     want = {}

@@ -5,7 +5,7 @@ of its documents whose hash lies below a threshold, so a larger budget always
 contains a smaller one and reruns agree.  The threshold comes from histograms:
 words are summed by source and leading hash bits, the bucket in which the budget
 runs out is found, and only that bucket's documents are summed again by the next
-bits, until all 64 are used.  Nothing is sorted and no source meets in one task.
+bits, until all 64 are used.  No document is sorted and no source's documents meet in one task.
 """
 
 from __future__ import annotations
@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from wordmouth.llm.texts import WORD, chosen_rows, numbered_documents, row_number, stored, whole_text
 
-#: Hash bits per histogram level: a source has at most 65,536 buckets at a time.
-LEVEL_BITS = 16
+#: Hash bits per histogram level: a source has at most 256 buckets at a time.
+LEVEL_BITS = 8
+#: Most sources whose table is broadcast, and the shares into which rows are dealt beyond that.
+MOST_SOURCES, SHARES = 100_000, 32
 
 
 def source_targets(sizes: DataFrame, weights: list[float], share: float, most: float) -> DataFrame:
@@ -40,8 +42,9 @@ def source_targets(sizes: DataFrame, weights: list[float], share: float, most: f
     rated = (weighed.withColumn("budget", F.sum("source_size").over(everything) * share)
              .withColumn("rate", (F.col("budget") - F.coalesce(F.sum("full").over(before), F.lit(0.0)))
                          / F.sum("weight").over(onwards))
-             .withColumn("open_rate", F.when(F.col("rate") <= F.col("level"), F.struct("level", "rate"))))
-    rate = F.min("open_rate").over(everything)["rate"]
+             # Of sources with the same level the first has the highest rate, and that one holds.
+             .withColumn("open_rate", F.when(F.col("rate") <= F.col("level"), F.struct("level", (-F.col("rate")).alias("minus")))))
+    rate = -F.min("open_rate").over(everything)["minus"]
     return (rated.withColumn("target", F.coalesce(F.least("full", rate * F.col("weight")), "full"))
             .select("source_key", "source_size", "target"))
 
@@ -52,6 +55,19 @@ def hash_bits(level: int) -> Column:
     return shifted if level == 0 else shifted.bitwiseAND(F.lit(2 ** LEVEL_BITS - 1).cast("long"))
 
 
+def with_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
+    """Join rows to the table of their sources, so that no source's rows meet in one task.
+
+    Up to ``MOST_SOURCES`` sources are broadcast.  For more, each source stands once
+    in every share, and its rows are spread over the shares by their hash.
+    """
+    if sources.limit(MOST_SOURCES + 1).count() <= MOST_SOURCES:
+        return rows.join(F.broadcast(sources), "source_key")
+    shared = sources.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+    return (rows.withColumn("share", F.pmod("hash", F.lit(SHARES)).cast("int"))
+            .join(shared, ["source_key", "share"]).drop("share"))
+
+
 def thresholds(rows: DataFrame, budgets: DataFrame) -> DataFrame:
     """The hash at which each source's budget runs out.
 
@@ -59,10 +75,10 @@ def thresholds(rows: DataFrame, budgets: DataFrame) -> DataFrame:
     source_key, ``edge`` and ``with_edge``: documents with a smaller hash are
     taken, those at the edge only if that comes nearer to the budget.
     """
-    edges = budgets.where("left > 0").select("source_key", "left", F.lit(0).cast("long").alias("edge"))
+    edges = stored(budgets.where("left > 0").select("source_key", "left", F.lit(0).cast("long").alias("edge")))
     for level in range(64 // LEVEL_BITS):
         low = 64 - LEVEL_BITS * level
-        inside = rows.join(edges, "source_key")
+        inside = with_source(rows, edges)
         if level:
             inside = inside.where(F.shiftright("hash", low) == F.col("edge"))
         upto = Window.partitionBy("source_key").orderBy("bucket")
@@ -102,9 +118,9 @@ def mix_rows(numbered: DataFrame, weights: list[float], share: float, most: floa
                   .withColumn("rounds", F.when(F.col("source_size") > 0,
                                                F.floor(F.col("target") / F.col("source_size"))).otherwise(0))
                   .withColumn("left", F.col("target") - F.col("rounds") * F.col("source_size")))
-    plan = plan.join(thresholds(rows, plan.select("source_key", "left")), "source_key", "left")
+    plan = stored(plan.join(thresholds(rows, plan.select("source_key", "left")), "source_key", "left"))
     extra = (F.col("hash") < F.col("edge")) | ((F.col("hash") == F.col("edge")) & F.col("with_edge"))
-    return (rows.drop("source").join(plan, "source_key")
+    return (with_source(rows.drop("source"), plan)
             .select("row", "doc_id", "size", "source_size", "target",
                     (F.col("rounds") + F.coalesce(extra.cast("int"), F.lit(0))).cast("int").alias("times")))
 
