@@ -202,10 +202,23 @@ def test_large_families_are_divided_without_losing_links(spark, tmp_path, monkey
     assert parts.count() == 1000 and parts.groupBy("part").count().agg(F.max("count")).first()[0] < 25
 
 
+def test_pairs_in_different_parts_of_a_block_are_linked(spark, tmp_path, monkeypatch):
+    rng = random.Random(9)
+    data = []
+    for _ in range(150):  # pairs just above the threshold; all texts share an opening and so a block
+        a, b = words(rng, 60), words(rng, 8)
+        opening = ["same"] * 5 + ["start"] * 9
+        data += [(len(data), " ".join(opening + a), None), (len(data) + 1, " ".join(opening + a[:-8] + b), None)]
+    monkeypatch.setattr(similar_documents, "MOST_SETS", 16)
+    monkeypatch.setattr(similar_documents, "LEADERS", 1)
+    got = similar_documents.group_similar(table(spark, data, tmp_path)).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i - i % 2 for i in range(300)}
+
+
 def test_tree_finds_every_similar_point():
     rng = np.random.default_rng(1)
-    points = rng.poisson(3, (300, 16)).astype(np.uint32)
-    points[150:] = points[:150] + rng.poisson(0.2, (150, 16)).astype(np.uint32)
+    points = rng.poisson(3, (300, 16)).astype(np.uint16)
+    points[150:] = points[:150] + rng.poisson(0.2, (150, 16)).astype(np.uint16)
     sizes = points.sum(axis=1).astype(np.int64)
     tree = similar_documents.RTree(points, sizes, fan=4)
     for i in range(0, 300, 7):

@@ -12,12 +12,14 @@ similarity of 0.75 misses all 16 blocks with a chance of 0.25^16, below one in
 four thousand million.
 
 A large group of copies isn't compared pair by pair.  First every set is paired
-with one leading set per block; what is then still unconnected is compared in
-full with the sets outside its own component.
+with one leading set per block, and these pairs are compared.  Then the trees mark
+the sets that may still be similar to one of another component; their shingles are
+sent to the block and compared there, and only links that connect two components
+leave it.  So what is sent and returned grows with the sets, not with their pairs.
 
 A block of many sets is dealt out to parts of bounded size, each with a tree of
 its own.  The same few leading sets go to every part, so that a large group is
-connected across parts; later, the sets outside the block's largest component
+connected across parts; later, all sets outside the block's largest component
 visit all parts, so that no pair is missed.
 """
 
@@ -38,6 +40,8 @@ GROUPS = 64
 #: Groups of the points that decide between sets of one large family.
 FINE_GROUPS = 256
 BLOCKS = 16
+#: The largest count of a group; it stands for any number from there on.
+FULL = 65_535
 #: Sets in one tree, about; larger blocks are divided.
 MOST_SETS = 8192
 #: Sets of a divided block, about, that lead in all its parts.
@@ -59,10 +63,13 @@ def set_id(hashes: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(hashes.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
-def point_of(hashes: np.ndarray, groups: int) -> bytes:
-    """The number of hashes in each group, as 32-bit integers; the top bits name the group."""
+def point_of(hashes: np.ndarray, groups: int) -> np.ndarray:
+    """The number of hashes in each group, 65,535 at most; the top bits name the group.
+
+    Where both sets have so many in a group, any overlap is taken for possible.
+    """
     shift = np.uint64(65 - groups.bit_length())
-    return np.bincount((hashes >> shift).astype(np.int64), minlength=groups).astype("<u4").tobytes()
+    return np.minimum(np.bincount((hashes >> shift).astype(np.int64), minlength=groups), FULL).astype("<u2")
 
 
 def describe(batches):
@@ -73,7 +80,7 @@ def describe(batches):
             hashes = shingles(text)
             if len(hashes):
                 blocks = mixed(mixed(hashes[None, :] ^ SEEDS[:, None]).min(axis=1) ^ SEEDS).view(np.int64)
-                out.append((len(hashes), set_id(hashes), blocks, point_of(hashes, GROUPS)))
+                out.append((len(hashes), set_id(hashes), blocks, point_of(hashes, GROUPS).tobytes()))
             else:
                 out.append((0, None, None, None))
         yield pd.concat([batch[["row", "doc_id"]].reset_index(drop=True),
@@ -101,7 +108,8 @@ class RTree:
         nodes = np.arange(len(self.levels[-1][0]))
         for depth in range(len(self.levels) - 1, -1, -1):
             top, low, high = (values[nodes] for values in self.levels[depth])
-            shared = np.minimum(top, point).sum(axis=1)
+            both = np.minimum(top, point)
+            shared = np.where((both == FULL).any(axis=1), size, both.sum(axis=1, dtype=np.int64))
             # The smallest set in a node needs the least overlap.
             fits = ((100 + percent) * shared >= percent * (low + size)) & (100 * high >= percent * size) \
                 & (100 * size >= percent * low)
@@ -117,7 +125,7 @@ def leading_pairs(ids, tree: RTree, percent: int, block):
     """Pair every set of a block with a leading set that may be similar.
 
     A set without a leader leads those near it.  If all of these have leaders
-    already, it is paired with one of them.  Yields lists of pairs.
+    already, it is paired with one of them.  Yields arrays of pairs.
     """
     led = np.zeros(len(ids), bool)
     for i in np.argsort(ids):
@@ -127,33 +135,72 @@ def leading_pairs(ids, tree: RTree, percent: int, block):
             near = near[near != i]
             new = near[~led[near]]
             led[new] = True
-            yield [(ids[i], ids[j]) for j in (new if len(new) else near[:1])]
+            near = ids[new if len(new) else near[:1]]
+            yield np.column_stack([np.minimum(near, ids[i]), np.maximum(near, ids[i])])
+
 
+def open_sets(block: pd.DataFrame) -> pd.DataFrame:
+    """The sets outside the largest component of a block."""
+    names, counts = np.unique(block["component"], return_counts=True)
+    return block[block["component"].to_numpy() != names[counts.argmax()]]
 
-def open_pairs(ids, tree: RTree, percent: int, block, guests=None):
-    """All pairs of a block that may be similar and lie in different components.
 
-    With ``guests``, sets from other parts of the block, the pairs of a guest
-    and a set of this part.  A pair that shares several blocks is returned by the
-    first of them only.  Yields lists of pairs.
+def marked_sets(ids, tree: RTree, percent: int, block, guests=None):
+    """Mark the sets of a block that may be similar to one of another component, with that one.
+
+    With ``guests``, sets from other parts of the block, the pairs of a guest and a
+    set of this part.  A pair that shares several blocks counts in the first of them
+    only.  Yields arrays of (block, part, guest, set_id).
     """
     components, blocks = block["component"].to_numpy(), np.stack(block["blocks"].to_numpy())
-    here = block["block"].iat[0]
-    if guests is None:
-        names, counts = np.unique(components, return_counts=True)
-        guests = block[components != names[counts.argmax()]]
-    for own, size, component, its_blocks, point in zip(*(guests[name].to_numpy() for name in (
+    here, part, seen = block["block"].iat[0], block["part"].iat[0], np.zeros(len(ids), bool)
+    visiting = guests is not None
+    for own, size, component, its_blocks, point in zip(*((guests if visiting else open_sets(block))[name].to_numpy() for name in (
             "set_id", "n_shingles", "component", "blocks", "point"))):
-        near = tree.near(np.frombuffer(point, "<u4"), size, percent)
+        near = tree.near(np.frombuffer(point, "<u2"), size, percent)
         near = near[components[near] != component]
         near = near[its_blocks[(blocks[near] == its_blocks).argmax(axis=1)] == here]
-        yield [(own, ids[j]) for j in near]
-
-
-def pairs_in_blocks(choose, percent: int):
+        if len(near):
+            yield np.array([[here, part, visiting, own]])
+            near = near[~seen[near]]
+            seen[near] = True
+            yield np.column_stack([np.full((len(near), 3), [here, part, 0]), ids[near]])
+
+
+def connecting_links(ids, tree: RTree, percent: int, block, guests=None):
+    """Compare the shingles of marked sets; yields links (a, b) that connect two components, each pair of components once."""
+    shingles_here = [np.frombuffer(h, np.uint64) for h in block["hashes"]]
+    flat, lengths = np.concatenate(shingles_here), np.array(list(map(len, shingles_here)))
+    starts = np.cumsum(lengths) - lengths
+    components = block["component"].to_numpy().copy()
+    joined: dict[int, int] = {}  # components of guests that have been connected to one of this block
+    for own, size, component, hashes in zip(*((open_sets(block) if guests is None else guests)[name].to_numpy() for name in (
+            "set_id", "n_shingles", "component", "hashes"))):
+        hashes = np.frombuffer(hashes, np.uint64)
+        while component in joined:
+            component = joined[component]
+        near = tree.near(point_of(hashes, FINE_GROUPS), size, percent)
+        near = near[components[near] != component]
+        if not len(near):
+            continue
+        n = lengths[near]
+        cuts = np.cumsum(n) - n
+        theirs = flat[np.arange(n.sum()) + np.repeat(starts[near] - cuts, n)]
+        found = hashes[np.minimum(np.searchsorted(hashes, theirs), size - 1)] == theirs
+        both = np.add.reduceat(found.astype(np.int64), cuts)
+        near = near[100 * both >= percent * (n + size - both)]
+        others, first = np.unique(components[near], return_index=True)
+        for other, j in zip(others.tolist(), near[first].tolist()):
+            yield np.array([[own, ids[j]]])
+            joined[other] = component
+            components[components == other] = component
+
+
+def in_blocks(choose, percent: int, columns: list[str]):
     """Read sets sorted by block, part and guest, and apply ``choose`` to each part.
 
     Only one part is held at a time; its guests come after it and pass by in batches.
+    The sets come with a ``point`` or with their shingles.
     """
     def find(batches):
         rest, hosts = None, {}
@@ -169,32 +216,32 @@ def pairs_in_blocks(choose, percent: int):
             yield from parts(rest, rest[["block", "part", "guest"]].to_numpy(np.int64), [0, len(rest)], hosts)
 
     def parts(batch, keys, cuts, hosts):
-        pairs = []
-        for found in chosen(batch, keys, cuts, hosts):
-            pairs += found
-            if len(pairs) > MOST_PAIRS:
-                yield table(pairs)
-                pairs = []
-        if pairs:
-            yield table(pairs)
+        found, n = [], 0
+        for rows in chosen(batch, keys, cuts, hosts):
+            found.append(rows)
+            n += len(rows)
+            if n > MOST_PAIRS:
+                yield pd.DataFrame(np.unique(np.concatenate(found), axis=0), columns=columns)
+                found, n = [], 0
+        if n:
+            yield pd.DataFrame(np.unique(np.concatenate(found), axis=0), columns=columns)
 
     def chosen(batch, keys, cuts, hosts):
         ids, sizes = batch["set_id"].to_numpy(), batch["n_shingles"].to_numpy()
-        points = batch["point"].to_numpy()
         for a, b in zip(cuts[:-1], cuts[1:]):
             divided = keys[a, 1] >= 0
             if keys[a, 2]:
                 if hosts.get("key") == tuple(keys[a, :2]):
                     yield from choose(hosts["ids"], hosts["tree"], percent, hosts["rows"], batch.iloc[a:b])
             elif b - a > 1 or divided:
-                tree = RTree(np.frombuffer(b"".join(points[a:b]), "<u4").reshape(b - a, -1), sizes[a:b])
+                if "point" in batch:
+                    points = np.frombuffer(b"".join(batch["point"].iloc[a:b]), "<u2").reshape(b - a, -1)
+                else:
+                    points = np.stack([point_of(np.frombuffer(h, np.uint64), FINE_GROUPS) for h in batch["hashes"].iloc[a:b]])
+                tree = RTree(points, sizes[a:b])
                 if divided:
                     hosts.update(key=tuple(keys[a, :2]), ids=ids[a:b], tree=tree, rows=batch.iloc[a:b])
                 yield from choose(ids[a:b], tree, percent, batch.iloc[a:b])
-
-    def table(pairs):
-        pairs = np.sort(np.array(pairs, np.int64), axis=1)
-        return pd.DataFrame(np.unique(pairs, axis=0), columns=["a", "b"])
     return find
 
 
@@ -208,10 +255,9 @@ def large_blocks(members: DataFrame) -> DataFrame:
 def dealt(rows: DataFrame, large: DataFrame, everywhere) -> DataFrame:
     """Add ``part`` and ``guest`` to the sets of blocks: those of large blocks go to one part, or ``everywhere``.
 
-    The table of large blocks is small: a block in it has thousands of sets.
     """
     own = F.coalesce(F.pmod(F.xxhash64("set_id"), "parts").cast("int"), F.lit(-1))
-    return (rows.join(F.broadcast(large), "block", "left").withColumn("own", own)
+    return (rows.join(large, "block", "left").withColumn("own", own)
             .withColumn("part", F.explode(F.when(everywhere, F.sequence(F.lit(0), F.col("parts") - 1))
                                           .otherwise(F.array("own"))))
             .withColumn("guest", (F.col("part") != F.col("own")).cast("int")).drop(*large.drop("block").columns, "own"))
@@ -233,7 +279,7 @@ def compare(percent: int):
 def shingle_bytes(texts: pd.Series) -> pd.DataFrame:
     """The shingles of each text, and their fine point."""
     found = [shingles(text) for text in texts]
-    return pd.DataFrame({"hashes": [h.tobytes() for h in found], "point": [point_of(h, FINE_GROUPS) for h in found]})
+    return pd.DataFrame({"hashes": [h.tobytes() for h in found], "point": [point_of(h, FINE_GROUPS).tobytes() for h in found]})
 
 
 def linked(pairs: DataFrame, hashes: DataFrame, percent: int) -> DataFrame:
@@ -285,34 +331,44 @@ def group_rows(texts: DataFrame, percent: int) -> DataFrame:
     # Of equal sets, one row stands for all.
     chosen = described.where("set_id is not null").groupBy("set_id").agg(F.min("row").alias("row"),
                                                                          F.min("doc_id").alias("doc_id"))
-    sets = described.select("row", "set_id", "n_shingles", "blocks", "point").join(chosen.select("row"), "row")
-    members = sets.select(F.explode("blocks").alias("block"), "set_id", "n_shingles", "point")
-
-    def pairs(rows: DataFrame, choose) -> DataFrame:
+    # Only blocks that several sets share matter, and only the sets in them.
+    alone = chosen.select("row").join(described.select("row", "set_id", F.explode("blocks").alias("block")), "row")
+    shared = alone.groupBy("block").agg(F.count("*").alias("n")).where("n > 1").select("block")
+    meeting = alone.join(shared, "block").groupBy("set_id").agg(F.collect_set("block").alias("shared"), F.min("row").alias("row"))
+    sets = written(described.select("row", "set_id", "n_shingles", "blocks", "point").join(meeting.select("row", "shared"), "row"))
+    members = sets.select(F.explode("shared").alias("block"), "set_id", "n_shingles", "point")
+
+    def in_parts(rows: DataFrame, choose, columns: str) -> DataFrame:
+        names = [column.split()[0] for column in columns.split(", ")]
         return written(rows.repartition("block", "part").sortWithinPartitions("block", "part", "guest")
-                       .mapInPandas(pairs_in_blocks(choose, percent), "a long, b long").distinct())
+                       .mapInPandas(in_blocks(choose, percent, names), columns).distinct())
 
     large = stored(large_blocks(members))
-    first = pairs(dealt(members, large, F.col("set_id") <= F.col("last_leader")).withColumn("guest", F.lit(0)),
-                  leading_pairs)
-    active = first.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    first = in_parts(dealt(members, large, F.col("set_id") <= F.col("last_leader")).withColumn("guest", F.lit(0)),
+                     leading_pairs, "a long, b long")
+    # In a divided block a set may not have met those like it yet.
+    active = (first.select(F.explode(F.array("a", "b")).alias("set_id"))
+              .union(members.select("block", "set_id").join(large, "block").select("set_id")).distinct())
     hashes = written(texts.join(sets.join(active, "set_id").select("row", "set_id"), "row")
                      .select("set_id", F.pandas_udf(shingle_bytes, "hashes binary, point binary")("text").alias("s")).select("set_id", "s.*"))
     links = stored(linked(first, hashes, percent))
     # A set without links so far is a component of its own.
-    named = (active.join(components(links), "set_id", "left")
-             .select("set_id", F.coalesce("component", "set_id").alias("component")))
-    waiting = (sets.select("set_id", "n_shingles", "blocks", F.explode("blocks").alias("block"))
+    named = stored(active.join(components(links), "set_id", "left")
+                   .select("set_id", F.coalesce("component", "set_id").alias("component")))
+    waiting = (sets.select("set_id", "n_shingles", "blocks", F.explode("shared").alias("block"))
                .join(named, "set_id"))
     unsettled = waiting.groupBy("block").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     homes = large.select("block", "parts", F.lit(None).cast("long").alias("home"))
     if large.head(1):
-        homes = stored(waiting.join(F.broadcast(large), "block").groupBy("block", "parts", "component").count()
+        homes = stored(waiting.join(large, "block").groupBy("block", "parts", "component").count()
                        .groupBy("block", "parts").agg(F.max_by("component", "count").alias("home")))
-    open_sets = waiting.join(unsettled.where("low < high").select("block"), "block")
-    second = pairs(dealt(open_sets, homes, F.col("component") != F.col("home"))
-                   .join(hashes.select("set_id", "point"), "set_id"), open_pairs)
-    names = components(links.union(linked(second, hashes, percent)))
+    open_members = waiting.join(unsettled.where("low < high").select("block"), "block")
+    marks = in_parts(dealt(open_members, homes, F.col("component") != F.col("home"))
+                     .join(hashes.select("set_id", "point"), "set_id"), marked_sets,
+                     "block long, part long, guest long, set_id long")
+    second = in_parts(marks.join(named, "set_id").join(hashes.select("set_id", "hashes"), "set_id")
+                      .withColumn("n_shingles", (F.octet_length("hashes") / 8).cast("long")), connecting_links, "a long, b long")
+    names = components(links.union(second))
     smallest = (chosen.join(names, "set_id").groupBy("component").agg(F.min("doc_id").alias("component_id"))
                 .join(names, "component").select("set_id", "component", "component_id"))
     own = chosen.join(smallest, "set_id", "left").select(
