@@ -21,7 +21,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordmouth.llm.texts import numbered, window_hashes, word_hashes, written
+from wordmouth.llm.texts import mixed, row_number, whole_text, window_hashes, word_hashes
+from wordmouth.session import work_dir
 
 
 def chosen_windows(words: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -68,79 +69,90 @@ def candidates(length: int):
     return find
 
 
-def digest(words: list[bytes]) -> str:
-    return hashlib.sha256(b" ".join(words)).hexdigest()
+def check_hashes(words: np.ndarray, length: int) -> np.ndarray:
+    """32 more bits for every window, so that two windows of a huge corpus don't count as equal by chance."""
+    return (window_hashes(mixed(words), length) >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
 
 def long_windows(length: int):
-    """Compare the long windows around repeated short ones within a batch.
+    """The long windows around repeated short ones, as rows (row, doc_id, hash, check, start, last).
 
-    A document without any is finished.  For the others ``again`` holds the
-    starts of windows that occur earlier in the batch, ``hashes`` and ``starts``
-    those that are the first of their kind here.
+    Only the first of each kind in a batch has to meet its like.  The others are
+    known to repeat: they have no hash, and one row stands for all that start
+    from ``start`` to ``last``.
     """
     def find(batches):
         for batch in batches:
-            hashes, owner, starts, n_words = [], [], [], []
+            hashes, checks, owner, starts = [], [], [], []
             for i, (text, repeated) in enumerate(zip(batch["text"], batch["repeated"])):
-                words = text.encode("utf-8", "replace").split()
-                n_words.append(len(words))
-                if repeated is None:
-                    continue
-                own = word_hashes(words)
+                own = word_hashes(text.encode("utf-8", "replace").split())
                 at, short = chosen_windows(own, length)
                 here = np.flatnonzero(np.isin(signed(short), np.asarray(repeated, np.int64))[at])
                 hashes.append(window_hashes(own, length)[here])
+                checks.append(check_hashes(own, length)[here])
                 owner.append(np.full(len(here), i))
                 starts.append(here)
-            out = pd.DataFrame({"row": batch["row"], "doc_id": batch["doc_id"], "n_words": n_words})
-            again = [None] * len(out)
-            first_hashes, first_starts = [None] * len(out), [None] * len(out)
-            if hashes:
-                hashes, owner, starts = map(np.concatenate, (hashes, owner, starts))
-                # Documents count in the order of their ids, null last.
-                place = np.empty(len(out), np.int64)
-                place[out.sort_values(["doc_id", "row"], na_position="last").index] = np.arange(len(out))
-                order = np.lexsort((starts, place[owner], hashes))
-                hashes, owner, starts = hashes[order], owner[order], starts[order]
-                first = np.r_[True, hashes[1:] != hashes[:-1]][:len(hashes)]
-                for mask, lists in ((~first, [(again, starts.astype(np.int32))]),
-                                    (first, [(first_starts, starts.astype(np.int32)), (first_hashes, signed(hashes))])):
-                    order = np.flatnonzero(mask)
-                    order = order[np.argsort(owner[order], kind="stable")]
-                    whose, counts = np.unique(owner[order], return_counts=True)
-                    for column, values in lists:
-                        for i, part in zip(whose, np.split(values[order], np.cumsum(counts)[:-1])):
-                            column[i] = part
-            out["again"], out["hashes"], out["starts"] = again, first_hashes, first_starts
-            done = out["again"].isna() & out["starts"].isna()
-            out["kept_sha256"] = [digest(text.encode("utf-8", "replace").split()) if d else None
-                                  for text, d in zip(batch["text"], done)]
-            out["text"] = batch["text"].where(~done, None)
-            yield out
+            if not hashes:
+                continue
+            hashes, checks, owner, starts = map(np.concatenate, (hashes, checks, owner, starts))
+            # Documents count in the order of their ids, null last.
+            place = np.empty(len(batch), np.int64)
+            batch = batch.reset_index(drop=True)
+            place[batch.sort_values(["doc_id", "row"], na_position="last").index] = np.arange(len(batch))
+            order = np.lexsort((starts, place[owner], checks, hashes))
+            hashes, checks, owner, starts = hashes[order], checks[order], owner[order], starts[order]
+            first = np.ones(len(order), bool)
+            first[1:] = (hashes[1:] != hashes[:-1]) | (checks[1:] != checks[:-1])
+            ids = batch[["row", "doc_id"]]
+            yield ids.take(owner[first]).assign(hash=signed(hashes[first]), check=checks[first], start=starts[first],
+                                                last=starts[first])
+            again = np.flatnonzero(~first)
+            again = again[np.lexsort((starts[again], owner[again]))]
+            owner, starts = owner[again], starts[again]
+            if len(again):
+                cut = np.flatnonzero((np.diff(owner) != 0) | (np.diff(starts) != 1))
+                begin, end = np.r_[0, cut + 1], np.r_[cut, len(again) - 1]
+                yield ids.take(owner[begin]).assign(hash=None, check=0, start=starts[begin], last=starts[end])
     return find
 
 
 def without_repeats(length: int):
-    """Take the words of repeated windows out of the unfinished documents."""
+    """Take the words of repeated windows, which start from ``starts`` to ``lasts``, out of the documents."""
     def finish(batches):
         for batch in batches:
-            removed, digests = [], []
-            for text, here, elsewhere in zip(batch["text"], batch["again"], batch["elsewhere"]):
+            sizes, removed, digests = [], [], []
+            for text, starts, lasts in zip(batch["text"], batch["starts"], batch["lasts"]):
                 words = text.encode("utf-8", "replace").split()
-                edges = np.zeros(len(words) + 1, np.int64)
-                for starts in (here, elsewhere):
-                    if starts is not None and len(starts):
-                        np.add.at(edges, np.asarray(starts, np.int64), 1)
-                        np.add.at(edges, np.asarray(starts, np.int64) + length, -1)
-                covered = np.cumsum(edges[:-1]) > 0
-                removed.append(int(covered.sum()))
-                digests.append(digest([w for w, gone in zip(words, covered.tolist()) if not gone]))
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_words": batch["n_words"], "n_removed": removed,
+                sizes.append(len(words))
+                if starts is not None:
+                    edges = np.zeros(len(words) + 1, np.int64)
+                    np.add.at(edges, np.asarray(starts, np.int64), 1)
+                    np.add.at(edges, np.asarray(lasts, np.int64) + length, -1)
+                    words = [w for w, windows in zip(words, np.cumsum(edges).tolist()) if not windows]
+                removed.append(sizes[-1] - len(words))
+                digests.append(hashlib.sha256(b" ".join(words)).hexdigest())
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "n_words": sizes, "n_removed": removed,
                                 "kept_sha256": digests})
     return finish
 
 
+def bucketed_texts(docs: DataFrame) -> DataFrame:
+    """Row number, doc_id and text, stored in buckets by row number.
+
+    The texts move once, here.  What is found out about a row later is sent to its
+    bucket, and the numbers stay the same however often the table is read.
+    """
+    spark = docs.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    path = work_dir(spark, "texts")
+    table = path.rsplit("/", 1)[1].replace("-", "_")
+    (docs.select(row_number(), "doc_id", whole_text("text").alias("text")).repartition(buckets, "row")
+     .write.bucketBy(buckets, "row").saveAsTable(table, format="parquet", path=path, compression="zstd"))
+    texts = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")  # only its name: the files are outside the warehouse
+    return texts
+
+
 def remove_repeats(docs: DataFrame, length: int = 20) -> DataFrame:
     """One row per document: its words, and how many lie in windows that occur earlier.
 
@@ -152,24 +164,18 @@ def remove_repeats(docs: DataFrame, length: int = 20) -> DataFrame:
     Null and short texts lose nothing; an empty table gives an empty result.
     """
     kind = dict(docs.dtypes)["doc_id"]
-    texts = numbered(docs)
+    texts = bucketed_texts(docs)
     short = texts.select("row", "text").mapInPandas(candidates(length), "row long, hash long, known boolean")
     # Known repeats only have to reach their document, so they spread by row.
     meeting = Window.partitionBy(F.when(F.col("known"), F.col("row")).otherwise(F.col("hash")), "known").orderBy("hash")
     repeated = (short.withColumn("alone", F.lag("row").over(meeting).isNull() & F.lead("row").over(meeting).isNull())
                 .where("known or not alone").groupBy("row").agg(F.collect_set("hash").alias("repeated")))
-    compared = written(texts.join(repeated, "row", "left").mapInPandas(
-        long_windows(length), f"row long, doc_id {kind}, n_words long, again array<int>, hashes array<long>, "
-                              "starts array<int>, kept_sha256 string, text string"))
-    order = Window.partitionBy("hash").orderBy(F.col("doc_id").asc_nulls_last(), "row", "start")
-    elsewhere = (compared.where("starts is not null")
-                 .select("row", "doc_id", F.explode(F.arrays_zip("hashes", "starts")).alias("w"))
-                 .select("row", "doc_id", F.col("w.hashes").alias("hash"), F.col("w.starts").alias("start"))
-                 .withColumn("earlier", F.lag("row").over(order)).where("earlier is not null")
-                 .groupBy("row").agg(F.collect_list("start").alias("elsewhere")))
-    finished = compared.where("text is null").select("doc_id", "n_words", F.lit(0).cast("long").alias("n_removed"),
-                                                     "kept_sha256")
-    rest = (compared.where("text is not null").select("row", "doc_id", "n_words", "text", "again")
-            .join(elsewhere, "row", "left")
-            .mapInPandas(without_repeats(length), f"doc_id {kind}, n_words long, n_removed long, kept_sha256 string"))
-    return finished.unionByName(rest)
+    windows = texts.join(repeated, "row").mapInPandas(
+        long_windows(length), f"row long, doc_id {kind}, hash long, check int, start int, last int")
+    known = F.col("hash").isNull()
+    order = (Window.partitionBy(F.coalesce("hash", "row"), "check", known)
+             .orderBy(F.col("doc_id").asc_nulls_last(), "row", "start"))
+    removed = (windows.withColumn("earlier", F.lag("row").over(order)).where(known | F.col("earlier").isNotNull())
+               .groupBy("row").agg(F.collect_list("start").alias("starts"), F.collect_list("last").alias("lasts")))
+    return texts.join(removed, "row", "left").mapInPandas(
+        without_repeats(length), f"doc_id {kind}, n_words long, n_removed long, kept_sha256 string")
