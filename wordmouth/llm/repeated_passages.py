@@ -75,11 +75,12 @@ def check_hashes(words: np.ndarray, length: int) -> np.ndarray:
 
 
 def long_windows(length: int):
-    """The long windows around repeated short ones, as rows (row, doc_id, hash, check, start, last).
+    """The long windows around repeated short ones, as rows (row, doc_id, key, check, start, last).
 
-    Only the first of each kind in a batch has to meet its like.  The others are
-    known to repeat: they have no hash, and one row stands for all that start
-    from ``start`` to ``last``.
+    Only the first of each kind in a batch has to meet its like: its hash is the key,
+    and ``last`` is null.  The others are known to repeat: their row is the key,
+    ``check`` is null, and one row stands for all that start from ``start`` to ``last``.
+    Rows come in the order of the texts, which compresses best.
     """
     def find(batches):
         for batch in batches:
@@ -100,19 +101,20 @@ def long_windows(length: int):
             batch = batch.reset_index(drop=True)
             place[batch.sort_values(["doc_id", "row"], na_position="last").index] = np.arange(len(batch))
             order = np.lexsort((starts, place[owner], checks, hashes))
-            hashes, checks, owner, starts = hashes[order], checks[order], owner[order], starts[order]
+            hashes, checks = hashes[order], checks[order]
             first = np.ones(len(order), bool)
             first[1:] = (hashes[1:] != hashes[:-1]) | (checks[1:] != checks[:-1])
             ids = batch[["row", "doc_id"]]
-            yield ids.take(owner[first]).assign(hash=signed(hashes[first]), check=checks[first], start=starts[first],
-                                                last=starts[first])
-            again = np.flatnonzero(~first)
-            again = again[np.lexsort((starts[again], owner[again]))]
-            owner, starts = owner[again], starts[again]
-            if len(again):
+            back = np.argsort(order)
+            hashes, checks, first = hashes[back], checks[back], first[back]
+            yield ids.take(owner[first]).assign(key=signed(hashes[first]), check=checks[first], start=starts[first],
+                                                last=None)
+            owner, starts = owner[~first], starts[~first]
+            if len(owner):
                 cut = np.flatnonzero((np.diff(owner) != 0) | (np.diff(starts) != 1))
-                begin, end = np.r_[0, cut + 1], np.r_[cut, len(again) - 1]
-                yield ids.take(owner[begin]).assign(hash=None, check=0, start=starts[begin], last=starts[end])
+                begin, end = np.r_[0, cut + 1], np.r_[cut, len(owner) - 1]
+                known = ids.take(owner[begin])
+                yield known.assign(key=known["row"], check=None, start=starts[begin], last=starts[end])
     return find
 
 
@@ -171,11 +173,10 @@ def remove_repeats(docs: DataFrame, length: int = 20) -> DataFrame:
     repeated = (short.withColumn("alone", F.lag("row").over(meeting).isNull() & F.lead("row").over(meeting).isNull())
                 .where("known or not alone").groupBy("row").agg(F.collect_set("hash").alias("repeated")))
     windows = texts.join(repeated, "row").mapInPandas(
-        long_windows(length), f"row long, doc_id {kind}, hash long, check int, start int, last int")
-    known = F.col("hash").isNull()
-    order = (Window.partitionBy(F.coalesce("hash", "row"), "check", known)
-             .orderBy(F.col("doc_id").asc_nulls_last(), "row", "start"))
-    removed = (windows.withColumn("earlier", F.lag("row").over(order)).where(known | F.col("earlier").isNotNull())
-               .groupBy("row").agg(F.collect_list("start").alias("starts"), F.collect_list("last").alias("lasts")))
+        long_windows(length), f"row long, doc_id {kind}, key long, check int, start int, last int")
+    order = Window.partitionBy("key", "check").orderBy(F.col("doc_id").asc_nulls_last(), "row", "start")
+    removed = (windows.withColumn("earlier", F.lag("row").over(order)).where("last is not null or earlier is not null")
+               .groupBy("row").agg(F.collect_list("start").alias("starts"),
+                                   F.collect_list(F.coalesce("last", "start")).alias("lasts")))
     return texts.join(removed, "row", "left").mapInPandas(
         without_repeats(length), f"doc_id {kind}, n_words long, n_removed long, kept_sha256 string")
