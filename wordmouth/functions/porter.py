@@ -7,170 +7,112 @@ every distinct token is stemmed once per Python worker.
 The extended form differs from the 1980 paper in a few places: words of one
 or two letters are returned unchanged; a handful of irregular forms are looked
 up; four-letter words in -ies or -ied end in -ie; a final y becomes i only
-after a consonant that is not the first letter; 'alli' is tried before the
-other step-2 rules; 'fulli' and 'logi' are step-2 rules; and a two-letter
-vowel-consonant stem counts as ending consonant-vowel-consonant.
+after a consonant that is not the first letter; -fulli and -logi are shortened
+too, and -alli before any other ending; and a two-letter vowel-consonant stem counts as a short syllable.
 """
 
 from __future__ import annotations
 
+# Words that the rules would get wrong, with their stems.
+IRREGULAR = {
+    "sky": "sky", "skies": "sky",
+    "dying": "die", "lying": "lie", "tying": "tie",
+    "news": "news", "howe": "howe",
+    "inning": "inning", "innings": "inning",
+    "outing": "outing", "outings": "outing",
+    "canning": "canning", "cannings": "canning",
+    "proceed": "proceed", "exceed": "exceed", "succeed": "succeed",
+}
 
-VOWELS = frozenset("aeiou")
-
-# Irregular forms and the stem each one maps to.
-IRREGULAR_FORMS = {
-    "sky": ["sky", "skies"],
-    "die": ["dying"],
-    "lie": ["lying"],
-    "tie": ["tying"],
-    "news": ["news"],
-    "inning": ["innings", "inning"],
-    "outing": ["outings", "outing"],
-    "canning": ["cannings", "canning"],
-    "howe": ["howe"],
-    "proceed": ["proceed"],
-    "exceed": ["exceed"],
-    "succeed": ["succeed"],
+# Endings and what takes their place, for the second, third and fourth step of the published algorithm.
+COMPOUND_ENDINGS = {
+    "ational": "ate", "tional": "tion", "enci": "ence", "anci": "ance", "izer": "ize", "bli": "ble",
+    "entli": "ent", "eli": "e", "ousli": "ous", "ization": "ize", "ation": "ate", "ator": "ate", "alism": "al",
+    "iveness": "ive", "fulness": "ful", "ousness": "ous", "aliti": "al", "iviti": "ive", "biliti": "ble",
+    "fulli": "ful",
 }
-_POOL = {form: stem for stem, forms in IRREGULAR_FORMS.items() for form in forms}
+ADJECTIVE_ENDINGS = {"icate": "ic", "ative": "", "alize": "al", "iciti": "ic", "ical": "ic", "ful": "", "ness": ""}
+LAST_ENDINGS = dict.fromkeys(
+    ["al", "ance", "ence", "er", "ic", "able", "ible", "ant", "ement", "ment", "ent", "ion", "ou", "ism", "ate", "iti",
+     "ous", "ive", "ize"], "")
+LONGEST_ENDING = 7
 
 
-def _cons(w: str, i: int) -> bool:
-    c = w[i]
-    if c in VOWELS:
-        return False
-    if c == "y":
-        return i == 0 or not _cons(w, i - 1)
-    return True
+def letter_kinds(word: str) -> str:
+    """The word with v for each vowel and c for each consonant; y is a vowel after a consonant."""
+    kinds = ""
+    for letter in word:
+        kinds += "v" if letter in "aeiou" or letter == "y" and kinds.endswith("c") else "c"
+    return kinds
 
 
 def measure(stem: str) -> int:
-    """Number of vowel-consonant sequences in ``stem``."""
-    pattern = "".join("c" if _cons(stem, i) else "v" for i in range(len(stem)))
-    return pattern.count("vc")
-
-
-def _has_vowel(stem: str) -> bool:
-    return any(not _cons(stem, i) for i in range(len(stem)))
-
-
-def _double_cons(w: str) -> bool:
-    return len(w) >= 2 and w[-1] == w[-2] and _cons(w, len(w) - 1)
-
+    """How often a consonant follows a vowel in ``stem``: roughly, its syllables."""
+    return letter_kinds(stem).count("vc")
 
-def _cvc(w: str) -> bool:
-    n = len(w)
-    if n >= 3 and _cons(w, n - 3) and not _cons(w, n - 2) and _cons(w, n - 1) and w[-1] not in "wxy":
-        return True
-    return n == 2 and not _cons(w, 0) and _cons(w, 1)
 
+def ends_in_short_syllable(stem: str) -> bool:
+    kinds = letter_kinds(stem)
+    return kinds == "vc" or kinds.endswith("cvc") and stem[-1] not in "wxy"
 
-def _m_pos(stem: str) -> bool:
-    return measure(stem) > 0
 
-
-def _m_gt1(stem: str) -> bool:
-    return measure(stem) > 1
-
-
-def _apply(word: str, rules) -> str:
-    """Apply the first rule whose suffix matches; its condition decides alone."""
-    for suffix, replacement, cond in rules:
-        if suffix == "*d":
-            if _double_cons(word):
-                stem = word[:-2]
-                return stem + replacement(word) if cond is None or cond(stem) else word
-            continue
-        if word.endswith(suffix):
-            stem = word[: len(word) - len(suffix)]
-            return stem + replacement if cond is None or cond(stem) else word
+def with_ending_replaced(word: str, endings: dict[str, str], longer_than: int) -> str:
+    """Replace the longest ending that is listed, if what stands before it measures more than ``longer_than``."""
+    for size in range(min(LONGEST_ENDING, len(word)), 0, -1):
+        stem, ending = word[:-size], word[-size:]
+        if ending in endings:
+            if ending == "ion" and not stem.endswith(("s", "t")):
+                return word
+            return stem + endings[ending] if measure(stem) > longer_than else word
     return word
 
 
-def _step1a(w: str) -> str:
-    if w.endswith("ies") and len(w) == 4:
-        return w[:-3] + "ie"
-    return _apply(w, [("sses", "ss", None), ("ies", "i", None), ("ss", "ss", None), ("s", "", None)])
-
-
-def _step1b(w: str) -> str:
-    if w.endswith("ied"):
-        return w[:-3] + ("ie" if len(w) == 4 else "i")
-    if w.endswith("eed"):
-        stem = w[:-3]
-        return stem + "ee" if measure(stem) > 0 else w
-    for suffix in ("ed", "ing"):
-        if w.endswith(suffix) and _has_vowel(w[: -len(suffix)]):
-            stem = w[: -len(suffix)]
-            break
+def singular(word: str) -> str:
+    if word.endswith("ies"):
+        return word[:-1] if len(word) == 4 else word[:-2]
+    if word.endswith("sses"):
+        return word[:-2]
+    return word[:-1] if word.endswith("s") and not word.endswith("ss") else word
+
+
+def present(word: str) -> str:
+    """Take off -ed and -ing, and restore the e or single consonant that the verb had without them."""
+    if word.endswith("ied"):
+        return word[:-1] if len(word) == 4 else word[:-2]
+    if word.endswith("eed"):
+        return word[:-1] if measure(word[:-3]) else word
+    verb = word[:-2] if word.endswith("ed") else word[:-3] if word.endswith("ing") else ""
+    kinds = letter_kinds(verb)
+    if "v" not in kinds:
+        return word
+    if verb.endswith(("at", "bl", "iz")):
+        return verb + "e"
+    if kinds.endswith("c") and verb[-2:] == 2 * verb[-1]:
+        return verb if verb[-1] in "lsz" else verb[:-1]
+    return verb + "e" if measure(verb) == 1 and ends_in_short_syllable(verb) else verb
+
+
+def without_final_letter(word: str) -> str:
+    """Take off a silent e, then one l of a final double l."""
+    if word.endswith("e"):
+        size = measure(word[:-1])
+        if size > 1 or size == 1 and not ends_in_short_syllable(word[:-1]):
+            word = word[:-1]
+    return word[:-1] if word.endswith("ll") and measure(word[:-1]) > 1 else word
+
+
+def stem_by_rules(word: str) -> str:
+    word = present(singular(word))
+    if len(word) > 2 and word.endswith("y") and letter_kinds(word)[-2] == "c":
+        word = word[:-1] + "i"
+    if word.endswith("logi"):
+        word = word[:-1] if measure(word[:-3]) else word
     else:
-        return w
-    for suffix, replacement in (("at", "ate"), ("bl", "ble"), ("iz", "ize")):
-        if stem.endswith(suffix):
-            return stem[: -len(suffix)] + replacement
-    if _double_cons(stem):
-        return stem[:-1] if stem[-1] not in "lsz" else stem
-    if measure(stem) == 1 and _cvc(stem):
-        return stem + "e"
-    return stem
-
-
-def _step1c(w: str) -> str:
-    if w.endswith("y") and len(w) > 2 and _cons(w, len(w) - 2):
-        return w[:-1] + "i"
-    return w
-
-
-_STEP2 = [
-    ("ational", "ate"), ("tional", "tion"), ("enci", "ence"), ("anci", "ance"), ("izer", "ize"),
-    ("bli", "ble"), ("alli", "al"), ("entli", "ent"), ("eli", "e"), ("ousli", "ous"),
-    ("ization", "ize"), ("ation", "ate"), ("ator", "ate"), ("alism", "al"), ("iveness", "ive"),
-    ("fulness", "ful"), ("ousness", "ous"), ("aliti", "al"), ("iviti", "ive"), ("biliti", "ble"),
-    ("fulli", "ful"),
-]
-_STEP3 = [
-    ("icate", "ic"), ("ative", ""), ("alize", "al"), ("iciti", "ic"), ("ical", "ic"),
-    ("ful", ""), ("ness", ""),
-]
-_STEP4 = ["al", "ance", "ence", "er", "ic", "able", "ible", "ant", "ement", "ment", "ent",
-          "ion", "ou", "ism", "ate", "iti", "ous", "ive", "ize"]
-
-
-def _step2(w: str) -> str:
-    if w.endswith("alli") and _m_pos(w[:-4]):
-        return _step2(w[:-4] + "al")
-    rules = [(s, r, _m_pos) for s, r in _STEP2]
-    rules.append(("logi", "log", lambda stem: _m_pos(w[:-3])))
-    return _apply(w, rules)
-
-
-def _step3(w: str) -> str:
-    return _apply(w, [(s, r, _m_pos) for s, r in _STEP3])
-
-
-def _step4(w: str) -> str:
-    rules = []
-    for s in _STEP4:
-        if s == "ion":
-            rules.append((s, "", lambda stem: measure(stem) > 1 and stem[-1:] in ("s", "t")))
-        else:
-            rules.append((s, "", _m_gt1))
-    return _apply(w, rules)
-
-
-def _step5a(w: str) -> str:
-    if w.endswith("e"):
-        stem = w[:-1]
-        m = measure(stem)
-        if m > 1 or (m == 1 and not _cvc(stem)):
-            return stem
-    return w
-
-
-def _step5b(w: str) -> str:
-    if w.endswith("ll") and measure(w[:-1]) > 1:
-        return w[:-1]
-    return w
+        if word.endswith("alli") and measure(word[:-4]):
+            word = word[:-2]
+        word = with_ending_replaced(word, COMPOUND_ENDINGS, 0)
+    word = with_ending_replaced(word, ADJECTIVE_ENDINGS, 0)
+    return without_final_letter(with_ending_replaced(word, LAST_ENDINGS, 1))
 
 
 # Stems already worked out in this Python worker, bounded in size.
@@ -180,15 +122,10 @@ _MEMO_LIMIT = 200_000
 
 def stem(word: str) -> str:
     """Porter stem of one word (lower-cased first)."""
-    known = _MEMO.get(word)
-    if known is not None:
-        return known
-    w = word.lower()
-    if w in _POOL:
-        w = _POOL[w]
-    elif len(w) > 2:
-        for step in (_step1a, _step1b, _step1c, _step2, _step3, _step4, _step5a, _step5b):
-            w = step(w)
-    if len(_MEMO) < _MEMO_LIMIT:
-        _MEMO[word] = w
-    return w
+    found = _MEMO.get(word)
+    if found is None:
+        lower = word.lower()
+        found = IRREGULAR.get(lower) or (stem_by_rules(lower) if len(lower) > 2 else lower)
+        if len(_MEMO) < _MEMO_LIMIT:
+            _MEMO[word] = found
+    return found
