@@ -153,6 +153,32 @@ def test_training_does_not_depend_on_partitioning(spark):
     assert np.allclose(_matrices(a)[0], _matrices(b)[0], rtol=1e-6)
 
 
+def test_a_corpus_in_one_partition_is_learnt_on_all_cores(spark):
+    df, vocab = _planted(spark, n_docs=400)
+    corpus = _encoded(df, vocab).coalesce(1)
+    tasks = [[o for row in rows for o in row.ordinals] for rows in lda.training_blocks(corpus).rdd.glom().collect()]
+    busy = [len(own) for own in tasks if own]
+    assert len(busy) >= spark.sparkContext.defaultParallelism and max(busy) < 100
+    assert sorted(sum(tasks, [])) == sorted(r.ordinal for r in corpus.where(F.size("ids") > 0).collect())
+
+
+def test_blocks_hold_every_document_whatever_its_length(monkeypatch):
+    monkeypatch.setattr(M, "BLOCK_ENTRIES", 12)
+    rng = np.random.default_rng(3)
+    ids = [rng.choice(30, n, replace=False) for n in (3, 0, 20, 1, 1, 7, 0, 5)]
+    counts = [rng.integers(1, 4, len(own)).astype(float) for own in ids]
+    beta, alpha = rng.dirichlet(np.ones(30), 4), np.array([0.1, 0.2, 0.3, 0.4])
+    gamma, theta = M.e_step(M.Batch(ids, counts), beta, alpha)
+    stats = np.zeros((30, 4))
+    for i, (own, n) in enumerate(zip(ids, counts)):
+        want = _brute_e_step(own, n, beta, alpha) if len(own) else alpha / alpha.sum()
+        assert np.allclose(gamma[i] / gamma[i].sum(), want, rtol=1e-8)
+        share = theta[i][:, None] * beta[:, own]
+        stats[own] += (n * share / share.sum(axis=0)).T
+    terms, sums = M.topic_stats(M.Batch(ids, counts), theta, beta)
+    assert np.allclose(stats[terms], sums) and stats.sum() == pytest.approx(sums.sum())
+
+
 def test_driver_and_shuffle_sums_train_the_same_models(spark, monkeypatch):
     df, vocab = _planted(spark, n_docs=60)
     enc = _encoded(df.repartition(3), vocab)
