@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from wordmouth.functions.porter import stem
-from wordmouth.operators import phrases
+from wordmouth.operators import phrases, stems
 from wordmouth.operators.stems import remove_words, stem_tokens
 from wordmouth.operators.vocabulary import bag_of_words, build_vocabulary, extend_vocabulary
 
@@ -143,3 +144,24 @@ def test_bag_of_words_keeps_empty_documents(spark):
     docs = spark.createDataFrame([(1, ["b", "z", "b", "a"]), (2, ["z"]), (3, [])], "id int, t array<string>")
     got = {r.id: ([(x.term_id, x.n) for x in r.bow], r.length) for r in bag_of_words(docs, "id", "t", vocab).collect()}
     assert got == {1: ([(0, 1), (1, 2)], 3), 2: ([], 0), 3: ([], 0)}
+
+
+def test_phrase_scoring_reads_the_documents_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    docs = spark.createDataFrame([(["a", "b", "a"],)] * 12 + [(["b"],), ([],)], "toks array<string>")
+    scores = phrases.phrase_scores(docs.mapInPandas(count, docs.schema), "toks", threshold=0.1).collect()
+    # Two words and two pairs; a comes 24 times, b 13 times.
+    assert {(r.w1, r.w2, r.n, round(r.score, 6), r.accepted) for r in scores} == {
+        ("a", "b", 12, round(2 / (24 * 13) * 4, 6), False), ("b", "a", 12, round(2 / (24 * 13) * 4, 6), False)}
+    assert read.value == 14
+
+
+def test_stems_of_a_slice_of_lists_with_nulls():
+    lists = pa.array([["cats"], ["running", "cats"], None, [], ["running", None]])[1:]
+    assert stems.stem_lists(lists).to_pylist() == [["run", "cat"], None, [], ["run", None]]
