@@ -162,6 +162,15 @@ def test_a_corpus_in_one_partition_is_learnt_on_all_cores(spark):
     assert sorted(sum(tasks, [])) == sorted(r.ordinal for r in corpus.where(F.size("ids") > 0).collect())
 
 
+def test_every_core_gets_the_same_number_of_tasks(spark, monkeypatch):
+    df, vocab = _planted(spark, n_docs=90)
+    corpus, cores = _encoded(df, vocab), spark.sparkContext.defaultParallelism
+    for most in (90, 80 // cores, 30 // cores):
+        monkeypatch.setattr(lda, "TASK_DOCS", most)
+        tasks = lda.training_blocks(corpus).rdd.getNumPartitions()
+        assert tasks % cores == 0 and tasks * most >= 90
+
+
 def test_blocks_hold_every_document_whatever_its_length(monkeypatch):
     monkeypatch.setattr(M, "BLOCK_ENTRIES", 12)
     rng = np.random.default_rng(3)
