@@ -188,6 +188,24 @@ def test_blocks_hold_every_document_whatever_its_length(monkeypatch):
     assert np.allclose(stats[terms], sums) and stats.sum() == pytest.approx(sums.sum())
 
 
+def test_slow_documents_of_several_blocks_run_side_by_side(monkeypatch):
+    monkeypatch.setattr(M, "BLOCK_ENTRIES", 40)
+    rng = np.random.default_rng(4)
+    ids = [rng.choice(30, 4, replace=False) for _ in range(200)]
+    counts = [rng.integers(1, 4, 4).astype(float) for _ in ids]
+    beta, alpha = rng.dirichlet(np.ones(30), 4), np.full(4, 0.25)
+    alone = [M.e_step(M.Batch([own], [n]), beta, alpha)[0][0] for own, n in zip(ids, counts)]
+    iterations, plain = [], M.exp_digamma
+    monkeypatch.setattr(M, "exp_digamma", lambda x: iterations.append(x.size) or plain(x))
+    batch = M.Batch(ids, counts)
+    for block in batch.blocks:
+        M.e_step(M.Batch.of([block]), beta, alpha)
+    apart, iterations[:] = len(iterations), []
+    gamma, _ = M.e_step(batch, beta, alpha)
+    assert np.allclose(gamma, alone, rtol=1e-9)
+    assert len(batch.blocks) == 20 and len(iterations) < 0.7 * apart
+
+
 def test_driver_and_shuffle_sums_train_the_same_models(spark, monkeypatch):
     df, vocab = _planted(spark, n_docs=60)
     enc = _encoded(df.repartition(3), vocab)
