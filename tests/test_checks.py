@@ -24,6 +24,24 @@ def test_copies_a_microsecond_apart_are_no_repeats(spark, tmp_path):
     assert (report.copies, report.exact_repeats, report.counts_changed) == (3, 1, False)
 
 
+def test_copies_of_several_hours_add_up(spark, tmp_path):
+    # Made up for the test: (id, hour, user, text, favourites).
+    rows = [("a", 1, "u", "x", "1"), ("a", 1, "u", "x", "1"), ("a", 2, "u", None, "1"),
+            ("b", 3, "v", "x", None), ("b", 3, "v", None, "0"), ("c", 1, "u", None, None), ("c", 1, "u", None, None),
+            ("d", None, "u", "x", "1"), ("d", 4, "u", None, "1"), ("e", 1, "u", "x", "1"), (None, 1, "u", "x", "1"),
+            (None, 1, "u", "x", "1"), ("f", 5, "u", "x", "1"), ("f", 5, None, "y", "1"), ("f", 5, "u", None, "1")]
+    given = spark.createDataFrame(rows, "tweet_id string, hour int, user_id string, text string, favorite_count string")
+    given.select(F.make_timestamp(F.lit(2026), F.lit(3), F.lit(1), "hour", F.lit(0), F.lit(0)).alias("arrival_ts"), *[
+        F.col(f) if f in given.columns else F.lit(None).cast("string").alias(f) for f in RAW_FIELDS]
+        ).write.parquet(str(tmp_path / "raw_posts.parquet"))
+    report = monitoring.duplicate_report(spark, str(tmp_path))
+    assert {r.tweet_id: tuple(r)[1:] for r in report.collect()} == {
+        "a": (3, 2, 1, False, False), "b": (2, 1, 0, True, True), "c": (2, 1, 1, True, False),
+        "d": (2, 1, 0, False, False), "f": (3, 1, 0, False, False)}
+    # No row is copied for several distinct counts.
+    assert "Expand" not in report._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("weight", [float("nan"), float("inf"), 0.0, None])
 def test_unusable_weights_stop_a_promotion(spark, weight):
     rows = [("v", t, w, 1.0) for t in range(2) for w in range(3)]
