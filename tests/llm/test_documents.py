@@ -12,6 +12,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -227,6 +228,25 @@ def test_tree_finds_every_similar_point():
         assert set(np.flatnonzero(fits)) <= set(tree.near(points[i], sizes[i], 75))
 
 
+def test_open_sets_of_a_block_are_chosen_once(monkeypatch):
+    """Blocks with one open set each, cut by batches; it is marked with the set like it in another component."""
+    point = similar_documents.point_of(np.arange(9, dtype=np.uint64), 16).tobytes()
+    rows = pd.DataFrame([(block, -1, 0, 10 * block + i, 9, i // 2, np.array([block]), point) for block in range(4) for i in range(3)],
+                        columns=["block", "part", "guest", "set_id", "n_shingles", "component", "blocks", "point"])
+    calls, choose = [], similar_documents.open_sets
+    monkeypatch.setattr(similar_documents, "open_sets", lambda block: calls.append(1) or choose(block))
+    find = similar_documents.in_blocks(similar_documents.marked_sets, 75, ["block", "part", "guest", "set_id"])
+    marks = pd.concat(find(iter([rows[:5], rows[5:]])))
+    assert sorted(marks["set_id"]) == sorted(rows["set_id"]) and len(calls) == 4
+
+
+def test_shingles_are_sorted_and_distinct():
+    for text in ("", "a b", "a b c d e", "a b c d e f " * 9):
+        found = similar_documents.shingles(text)
+        assert found.dtype == np.uint64 and (found[1:] > found[:-1]).all()
+        assert len(found) == (6 if len(text) > 12 else min(1, len(text)))
+
+
 def test_personal_data(spark):
     texts = {1: "é mail me: a.b@mail.example.com, or +1 (499) 555-6503.", 2: "card 4111 1111 1111 1111 not 4111111111111112",
              3: "at 10.0.0.255 not 10.0.0.256", 4: "IBAN DE89370400440532013000", 5: "phone 555-010-9999 id 555-010-9998",

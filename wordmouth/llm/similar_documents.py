op8_similar_documents: Compare small blocks without data frames

Symptom: Grouping near duplicates spent most of its CPU time in Python, and little of that on comparing documents.
Evidence: A profile showed that most blocks have two or three sets; slicing a data frame for each, and choosing the open sets five times over, took two thirds of the marking step.
Fix: A block is now a slice of plain columns, its open sets are chosen once, and the shingles of a text are made distinct by a sort, measured at 28 instead of 120 microseconds a text.
Effect: at 0.6 GB of input CPU 1004 -> 817 s, shuffle 2.96 -> 2.96 GB, spill 0.00 -> 0.00 GB, read 2.95 -> 2.95 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 12591 -> 9036 s, shuffle 43.00 -> 43.02 GB, spill 0.00 -> 0.00 GB, read 28.57 -> 28.57 GB, longest task 210 -> 164 s, peak JVM execution memory of a task 789 -> 789 MB; with hot keys, at 0.6 GB of input CPU 2447 -> 1992 s, shuffle 1.59 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 1.00 GB, longest task 132 -> 111 s, peak JVM execution memory of a task 246 -> 243 MB.

@@ -56,7 +56,10 @@ def shingles(text: str) -> np.ndarray:
     words = word_hashes(text.encode("utf-8", "replace").lower().split())  # bytes.lower() changes A-Z only
     if 0 < len(words) < SHINGLE:
         return window_hashes(words, len(words)) ^ np.uint64(len(words))
-    return np.unique(window_hashes(words, SHINGLE))
+    hashes = np.sort(window_hashes(words, SHINGLE))
+    first = np.ones(len(hashes), bool)
+    first[1:] = hashes[1:] != hashes[:-1]
+    return hashes[first]  # as np.unique() gives them, which takes far longer for a text
 
 
 def set_id(hashes: np.ndarray) -> int:
@@ -93,6 +96,7 @@ class RTree:
 
     def __init__(self, points: np.ndarray, sizes: np.ndarray, fan: int = 16):
         self.points, self.sizes, self.fan = points, sizes, fan
+        self.has_full = bool((points == FULL).any())
         # Neighbours in size, then in their two largest groups, share a node.
         self.order = np.lexsort((*np.argsort(points, axis=1)[:, -2:].T, np.log2(sizes + 1).round(1)))
         top, low, high = points[self.order], sizes[self.order], sizes[self.order]
@@ -107,9 +111,13 @@ class RTree:
         """The points that may share ``percent`` of their union with ``point``."""
         nodes = np.arange(len(self.levels[-1][0]))
         for depth in range(len(self.levels) - 1, -1, -1):
-            top, low, high = (values[nodes] for values in self.levels[depth])
+            top, low, high = self.levels[depth]
+            if len(nodes) < len(top):
+                top, low, high = top[nodes], low[nodes], high[nodes]
             both = np.minimum(top, point)
-            shared = np.where((both == FULL).any(axis=1), size, both.sum(axis=1, dtype=np.int64))
+            shared = both.sum(axis=1, dtype=np.int64)
+            if self.has_full:
+                shared[(both == FULL).any(axis=1)] = size
             # The smallest set in a node needs the least overlap.
             fits = ((100 + percent) * shared >= percent * (low + size)) & (100 * high >= percent * size) \
                 & (100 * size >= percent * low)
@@ -136,13 +144,22 @@ def leading_pairs(ids, tree: RTree, percent: int, block):
             new = near[~led[near]]
             led[new] = True
             near = ids[new if len(new) else near[:1]]
-            yield np.column_stack([np.minimum(near, ids[i]), np.maximum(near, ids[i])])
+            if len(near):
+                yield np.column_stack([np.minimum(near, ids[i]), np.maximum(near, ids[i])])
 
 
-def open_sets(block: pd.DataFrame) -> pd.DataFrame:
+def chosen_sets(sets: dict[str, np.ndarray], rows) -> dict[str, np.ndarray]:
+    """Some of the rows of each column.
+
+    Most blocks have two or three sets, for which slicing a data frame takes longer than comparing them.
+    """
+    return {name: values[rows] for name, values in sets.items()}
+
+
+def open_sets(block: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
     """The sets outside the largest component of a block."""
     names, counts = np.unique(block["component"], return_counts=True)
-    return block[block["component"].to_numpy() != names[counts.argmax()]]
+    return chosen_sets(block, block["component"] != names[counts.argmax()])
 
 
 def marked_sets(ids, tree: RTree, percent: int, block, guests=None):
@@ -152,10 +169,11 @@ def marked_sets(ids, tree: RTree, percent: int, block, guests=None):
     set of this part.  A pair that shares several blocks counts in the first of them
     only.  Yields arrays of (block, part, guest, set_id).
     """
-    components, blocks = block["component"].to_numpy(), np.stack(block["blocks"].to_numpy())
-    here, part, seen = block["block"].iat[0], block["part"].iat[0], np.zeros(len(ids), bool)
+    components, blocks = block["component"], np.stack(block["blocks"])
+    here, part, seen = block["block"][0], block["part"][0], np.zeros(len(ids), bool)
     visiting = guests is not None
-    for own, size, component, its_blocks, point in zip(*((guests if visiting else open_sets(block))[name].to_numpy() for name in (
+    sets = guests if visiting else open_sets(block)
+    for own, size, component, its_blocks, point in zip(*(sets[name] for name in (
             "set_id", "n_shingles", "component", "blocks", "point"))):
         near = tree.near(np.frombuffer(point, "<u2"), size, percent)
         near = near[components[near] != component]
@@ -172,10 +190,10 @@ def connecting_links(ids, tree: RTree, percent: int, block, guests=None):
     shingles_here = [np.frombuffer(h, np.uint64) for h in block["hashes"]]
     flat, lengths = np.concatenate(shingles_here), np.array(list(map(len, shingles_here)))
     starts = np.cumsum(lengths) - lengths
-    components = block["component"].to_numpy().copy()
+    components = block["component"].copy()
     joined: dict[int, int] = {}  # components of guests that have been connected to one of this block
-    for own, size, component, hashes in zip(*((open_sets(block) if guests is None else guests)[name].to_numpy() for name in (
-            "set_id", "n_shingles", "component", "hashes"))):
+    sets = open_sets(block) if guests is None else guests
+    for own, size, component, hashes in zip(*(sets[name] for name in ("set_id", "n_shingles", "component", "hashes"))):
         hashes = np.frombuffer(hashes, np.uint64)
         while component in joined:
             component = joined[component]
@@ -227,21 +245,22 @@ def in_blocks(choose, percent: int, columns: list[str]):
             yield pd.DataFrame(np.unique(np.concatenate(found), axis=0), columns=columns)
 
     def chosen(batch, keys, cuts, hosts):
-        ids, sizes = batch["set_id"].to_numpy(), batch["n_shingles"].to_numpy()
+        sets = {name: batch[name].to_numpy() for name in batch}
         for a, b in zip(cuts[:-1], cuts[1:]):
             divided = keys[a, 1] >= 0
             if keys[a, 2]:
                 if hosts.get("key") == tuple(keys[a, :2]):
-                    yield from choose(hosts["ids"], hosts["tree"], percent, hosts["rows"], batch.iloc[a:b])
+                    yield from choose(hosts["ids"], hosts["tree"], percent, hosts["rows"], chosen_sets(sets, slice(a, b)))
             elif b - a > 1 or divided:
-                if "point" in batch:
-                    points = np.frombuffer(b"".join(batch["point"].iloc[a:b]), "<u2").reshape(b - a, -1)
+                block = chosen_sets(sets, slice(a, b))
+                if "point" in block:
+                    points = np.frombuffer(b"".join(block["point"]), "<u2").reshape(b - a, -1)
                 else:
-                    points = np.stack([point_of(np.frombuffer(h, np.uint64), FINE_GROUPS) for h in batch["hashes"].iloc[a:b]])
-                tree = RTree(points, sizes[a:b])
+                    points = np.stack([point_of(np.frombuffer(h, np.uint64), FINE_GROUPS) for h in block["hashes"]])
+                tree = RTree(points, block["n_shingles"])
                 if divided:
-                    hosts.update(key=tuple(keys[a, :2]), ids=ids[a:b], tree=tree, rows=batch.iloc[a:b])
-                yield from choose(ids[a:b], tree, percent, batch.iloc[a:b])
+                    hosts.update(key=tuple(keys[a, :2]), ids=block["set_id"], tree=tree, rows=block)
+                yield from choose(block["set_id"], tree, percent, block)
     return find
 
 
